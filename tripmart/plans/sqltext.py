@@ -44,27 +44,30 @@ _MONEY = ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount",
           "improvement_surcharge", "total_amount", "congestion_surcharge"]
 
 
-def staged_sql(table: str, prefix: str, has_trip_type: bool) -> str:
+def staged_sql(table: str, prefix: str, has_trip_type: bool, by_file: bool = False) -> str:
     """Staging: vendor filter, cast, one row per (vendor, pickup), key and decode.
 
     The survivor of a key is the row first in layout order, ascending, NULLs last.
+    With ``by_file`` each monthly file is staged on its own and ``source_file``
+    leads the output.
     """
+    file_col = "source_file, " if by_file else ""
     trip_type = "trip_type" if has_trip_type else "CAST(1 AS BIGINT)"
     money_cols = ",\n    ".join(f"{money(c)} AS {c}" for c in _MONEY)
     order = ", ".join(f"{c} ASC NULLS LAST" for c in _ORDER_COLUMNS)
     return f"""
 WITH typed AS (
-  SELECT VendorID AS vendorid, RatecodeID AS ratecodeid, PULocationID AS pickup_locationid,
+  SELECT {file_col}VendorID AS vendorid, RatecodeID AS ratecodeid, PULocationID AS pickup_locationid,
     DOLocationID AS dropoff_locationid, {prefix}_pickup_datetime AS pickup_datetime,
     {prefix}_dropoff_datetime AS dropoff_datetime, store_and_fwd_flag, passenger_count,
     {money('trip_distance')} AS trip_distance, {trip_type} AS trip_type, payment_type,
     {money_cols}
   FROM {table} WHERE VendorID IS NOT NULL
 ), ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY vendorid, pickup_datetime ORDER BY {order}) AS rn
+  SELECT *, row_number() OVER (PARTITION BY {file_col}vendorid, pickup_datetime ORDER BY {order}) AS rn
   FROM typed
 )
-SELECT {trip_key('vendorid', 'pickup_datetime')} AS tripid, vendorid, ratecodeid, pickup_locationid,
+SELECT {file_col}{trip_key('vendorid', 'pickup_datetime')} AS tripid, vendorid, ratecodeid, pickup_locationid,
   dropoff_locationid, pickup_datetime, dropoff_datetime, store_and_fwd_flag, passenger_count,
   trip_distance, trip_type, fare_amount, extra, mta_tax, tip_amount, tolls_amount,
   improvement_surcharge, total_amount, payment_type, {PAYMENT_CASE} AS payment_type_description,
@@ -107,7 +110,9 @@ def with_fact(select: str) -> str:
     return f"WITH fact AS ({FACT_TRIPS_SQL})\n{select}"
 
 
-MONTHLY_ZONE_REVENUE_SQL = with_fact(f"""
+def mart_sql(fact_sql: str) -> str:
+    """The revenue mart over any statement producing fact rows."""
+    return f"""WITH fact AS ({fact_sql})
 SELECT pickup_zone AS revenue_zone, date_trunc('month', pickup_datetime) AS revenue_month, service_type,
   sum(fare_amount) AS revenue_monthly_fare, sum(extra) AS revenue_monthly_extra,
   sum(mta_tax) AS revenue_monthly_mta_tax, sum(tip_amount) AS revenue_monthly_tip_amount,
@@ -118,7 +123,10 @@ SELECT pickup_zone AS revenue_zone, date_trunc('month', pickup_datetime) AS reve
   count(tripid) AS total_monthly_trips, avg(passenger_count) AS avg_montly_passenger_count,
   {exact_mean('trip_distance')} AS avg_montly_trip_distance
 FROM fact GROUP BY 1, 2, 3
-""")
+"""
+
+
+MONTHLY_ZONE_REVENUE_SQL = mart_sql(FACT_TRIPS_SQL)
 
 
 def with_mart(select: str) -> str:
