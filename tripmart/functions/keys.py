@@ -15,7 +15,10 @@ from pyspark.sql import types as T
 def key_text(col: Column | str, dtype: T.DataType | None = None) -> Column:
     """Render one key field as text, NULL as ''."""
     c = F.col(col) if isinstance(col, str) else col
-    if isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
+    if isinstance(dtype, T.TimestampNTZType):
+        # The zone-less value's own text (no session-zone conversion), whole seconds.
+        text = F.concat(F.substring(c.cast("string"), 1, 19), F.lit("+00"))
+    elif isinstance(dtype, T.TimestampType):
         text = F.concat(F.date_format(c, "yyyy-MM-dd HH:mm:ss"), F.lit("+00"))
     else:
         text = c.cast("string")

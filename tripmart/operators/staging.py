@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.keys import trip_key
@@ -54,23 +54,15 @@ def dedup_trips(df: DataFrame, keys: Sequence[str] = STAGE_KEY,
 
     The survivor is the row that sorts first on ``order`` (default: every
     non-key column in layout order), ascending with NULLs last, so the result
-    does not depend on partitioning.  It is an aggregation, not a window: the
-    minimum is combined map-side, so a key holding a large share of all rows
-    still leaves each task with one row per key before the shuffle.
+    does not depend on partitioning.  ``row_number() = 1`` is planned with a
+    group limit on both sides of the shuffle: each map task already keeps only
+    its best row per key, so a key holding a large share of all rows still
+    sends one row per task through the shuffle.
     """
     keys = list(keys)
-    payload = [c for c in df.columns if c not in keys]
-    order = list(order) if order is not None else payload
-    rest = [c for c in payload if c not in order]
-    parts = []
-    for i, c in enumerate(order):
-        parts.append(F.col(c).isNull().alias(f"n{i}"))
-        parts.append(F.col(c).alias(f"v{i}"))
-    parts += [F.col(c).alias(f"r{i}") for i, c in enumerate(rest)]
-    best = df.groupBy(*keys).agg(F.min(F.struct(*parts)).alias("best"))
-    picked = {c: F.col(f"best.v{i}") for i, c in enumerate(order)}
-    picked.update({c: F.col(f"best.r{i}") for i, c in enumerate(rest)})
-    return best.select(*[F.col(c) if c in keys else picked[c].alias(c) for c in df.columns])
+    order = list(order) if order is not None else [c for c in df.columns if c not in keys]
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in order])
+    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def add_key_and_description(df: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,9 +68,9 @@ def monthly_zone_revenue(spark: SparkSession, data_dir: str, out_dir: str | None
     return publish_table(revenue_mart(fact), f"{out_dir}/dm_monthly_zone_revenue")
 
 
-def staging_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def staging_report(spark: SparkSession, data_dir: str, models: dict | None = None) -> DataFrame:
     """The ten staging checks as a lazy report (zone lookup unfiltered as parent)."""
-    models = {STAGING_VIEWS[s.name]: staged(spark, data_dir, s) for s in (GREEN, YELLOW)}
+    models = models or {STAGING_VIEWS[s.name]: staged(spark, data_dir, s) for s in (GREEN, YELLOW)}
     return check_report(staging_checks(), models, read_zones(spark, data_dir))
 
 
@@ -81,7 +82,14 @@ def staging_check_report(spark: SparkSession, data_dir: str, out_dir: str | None
     its report behind.
     """
     out_dir = out_dir or fresh_work_dir(spark, "check_report")
-    report = publish_table(staging_report(spark, data_dir).coalesce(1), out_dir)
+    # Each model is read by five checks: keep it cached (spilling to disk) while they run.
+    models = {STAGING_VIEWS[s.name]: staged(spark, data_dir, s).persist(StorageLevel.MEMORY_AND_DISK)
+              for s in (GREEN, YELLOW)}
+    try:
+        report = publish_table(staging_report(spark, data_dir, models).coalesce(1), out_dir)
+    finally:
+        for df in models.values():
+            df.unpersist()
     if fail_on_error:
         enforce(report)
     return report

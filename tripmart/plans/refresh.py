@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.operators.checks import check_report, enforce, staging_checks
@@ -36,11 +37,17 @@ def warehouse_full_refresh(spark: SparkSession, data_dir: str, warehouse_dir: st
     loaded = {s.name: load_partitioned(spark, data_dir, s, f"{wh}/{s.table}") for s in (YELLOW, GREEN, FHV)}
     zones = read_zones(spark, data_dir)
     dim = publish_table(dim_zones(zones), f"{wh}/dim_zones")
-    staged = {s.name: publish_view(stage_trips(loaded[s.name], s), STAGING_VIEWS[s.name]) for s in (GREEN, YELLOW)}
-    fact = publish_table(fact_trips(staged[GREEN.name], staged[YELLOW.name], dim), f"{wh}/fact_trips")
-    mart = publish_table(monthly_zone_revenue(fact), f"{wh}/dm_monthly_zone_revenue")
-    models = {STAGING_VIEWS[name]: df for name, df in staged.items()}
-    report = publish_table(check_report(staging_checks(), models, zones).coalesce(1), f"{wh}/check_report")
+    # Staging feeds the fact and the ten checks: keep it cached (spilling to disk) meanwhile.
+    staged = {s.name: publish_view(stage_trips(loaded[s.name], s), STAGING_VIEWS[s.name]).persist(
+        StorageLevel.MEMORY_AND_DISK) for s in (GREEN, YELLOW)}
+    try:
+        fact = publish_table(fact_trips(staged[GREEN.name], staged[YELLOW.name], dim), f"{wh}/fact_trips")
+        mart = publish_table(monthly_zone_revenue(fact), f"{wh}/dm_monthly_zone_revenue")
+        models = {STAGING_VIEWS[name]: df for name, df in staged.items()}
+        report = publish_table(check_report(staging_checks(), models, zones).coalesce(1), f"{wh}/check_report")
+    finally:
+        for df in staged.values():
+            df.unpersist()
     if fail_on_error:
         enforce(report)
     return mart

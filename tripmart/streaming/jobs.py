@@ -75,7 +75,7 @@ def start_zone_hourly_counts(streams: Mapping[str, tuple[DataFrame, Service]], t
     counts = [F.count_if(F.col("service") == n).alias(f"{n}_trips") for n in streams]
     agg = rows.groupBy("PULocationID", hour_start("pickup_datetime").alias("hour_start")).agg(
         *counts, F.count(F.lit(1)).alias("trips"))
-    agg = agg.withColumn("month", F.date_format("hour_start", "yyyy-MM"))
+    agg = agg.withColumn("month", F.substring(F.to_date("hour_start").cast("string"), 1, 7))
     writer = (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
                  .foreachBatch(_upsert_sink(table_dir, ["PULocationID", "hour_start"], ["month"])))
     return _trigger(writer, once).start()
