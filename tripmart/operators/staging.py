@@ -1,8 +1,8 @@
 """Staging: clean raw trips into one typed row per (vendor, pickup time).
 
 Steps, in order: drop rows without a vendor, project onto the shared staged
-layout with exact decimal money, keep one row per key, then add the trip key
-and the payment description.
+layout, keep one row per key, turn distance and money into exact decimals,
+then add the trip key and the payment description.
 """
 
 from __future__ import annotations
@@ -26,7 +26,12 @@ def required_vendor(df: DataFrame, column: str = "VendorID") -> DataFrame:
 
 
 def typed_projection(df: DataFrame, service: Service) -> DataFrame:
-    """Rename and cast raw columns into the staged layout (without key and description)."""
+    """Rename raw columns into the staged layout (without key and description).
+
+    Integers and times are cast to their staged types; distance and money stay
+    double here and become decimals in ``money_columns`` after de-duplication,
+    so the de-duplication sort compares doubles rather than 38-digit decimals.
+    """
     has_trip_type = "trip_type" in {c.lower() for c in df.columns}
     trip_type = F.col("trip_type").cast("long") if has_trip_type else F.lit(1).cast("long")
     cols = {
@@ -38,16 +43,22 @@ def typed_projection(df: DataFrame, service: Service) -> DataFrame:
         "dropoff_datetime": F.col(service.dropoff).cast("timestamp_ntz"),
         "store_and_fwd_flag": F.col("store_and_fwd_flag").cast("string"),
         "passenger_count": F.col("passenger_count").cast("long"),
-        "trip_distance": to_money("trip_distance"),
+        "trip_distance": F.col("trip_distance").cast("double"),
         "trip_type": trip_type,
         "payment_type": F.col("payment_type").cast("long"),
     }
     for name in MONEY_COLUMNS:
-        cols[name] = to_money(name)
+        cols[name] = F.col(name).cast("double")
     order = [c for c in STAGED_COLUMNS if c in cols]
     return df.select(*[cols[c].alias(c) for c in order])
 
 
+def money_columns(df: DataFrame) -> DataFrame:
+    """Distance and amounts as decimal(38,9), half up, NaN as NULL."""
+    exact = set(MONEY_COLUMNS) | {"trip_distance"}
+    return df.select(*[to_money(c).alias(c) if c in exact else F.col(c) for c in df.columns])
+
+
 def dedup_trips(df: DataFrame, keys: Sequence[str] = STAGE_KEY,
                 order: Sequence[str] | None = None) -> DataFrame:
     """One whole row per key.
@@ -74,7 +85,7 @@ def add_key_and_description(df: DataFrame) -> DataFrame:
 def stage_trips(raw: DataFrame, service: Service, order: Sequence[str] | None = None) -> DataFrame:
     """Staged trips of one service: 21 columns, one row per (vendor, pickup)."""
     typed = typed_projection(required_vendor(raw), service)
-    return add_key_and_description(dedup_trips(typed, STAGE_KEY, order))
+    return add_key_and_description(money_columns(dedup_trips(typed, STAGE_KEY, order)))
 
 
 def test_run_limit(staged: DataFrame, n: int = 100) -> DataFrame:

@@ -45,23 +45,23 @@ _MONEY = ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount",
 
 
 def staged_sql(table: str, prefix: str, has_trip_type: bool, by_file: bool = False) -> str:
-    """Staging: vendor filter, cast, one row per (vendor, pickup), key and decode.
+    """Staging: vendor filter, one row per (vendor, pickup), cast, key and decode.
 
-    The survivor of a key is the row first in layout order, ascending, NULLs last.
-    With ``by_file`` each monthly file is staged on its own and ``source_file``
-    leads the output.
+    The survivor of a key is the row first in layout order of the raw values,
+    ascending, NULLs last.  With ``by_file`` each monthly file is staged on its
+    own and ``source_file`` leads the output.
     """
     file_col = "source_file, " if by_file else ""
     trip_type = "trip_type" if has_trip_type else "CAST(1 AS BIGINT)"
-    money_cols = ",\n    ".join(f"{money(c)} AS {c}" for c in _MONEY)
+    raw_money = ", ".join(_MONEY)
     order = ", ".join(f"{c} ASC NULLS LAST" for c in _ORDER_COLUMNS)
+    money_cols = ",\n  ".join(f"{money(c)} AS {c}" for c in _MONEY if c != "congestion_surcharge")
     return f"""
 WITH typed AS (
   SELECT {file_col}VendorID AS vendorid, RatecodeID AS ratecodeid, PULocationID AS pickup_locationid,
     DOLocationID AS dropoff_locationid, {prefix}_pickup_datetime AS pickup_datetime,
     {prefix}_dropoff_datetime AS dropoff_datetime, store_and_fwd_flag, passenger_count,
-    {money('trip_distance')} AS trip_distance, {trip_type} AS trip_type, payment_type,
-    {money_cols}
+    trip_distance, {trip_type} AS trip_type, payment_type, {raw_money}
   FROM {table} WHERE VendorID IS NOT NULL
 ), ranked AS (
   SELECT *, row_number() OVER (PARTITION BY {file_col}vendorid, pickup_datetime ORDER BY {order}) AS rn
@@ -69,9 +69,9 @@ WITH typed AS (
 )
 SELECT {file_col}{trip_key('vendorid', 'pickup_datetime')} AS tripid, vendorid, ratecodeid, pickup_locationid,
   dropoff_locationid, pickup_datetime, dropoff_datetime, store_and_fwd_flag, passenger_count,
-  trip_distance, trip_type, fare_amount, extra, mta_tax, tip_amount, tolls_amount,
-  improvement_surcharge, total_amount, payment_type, {PAYMENT_CASE} AS payment_type_description,
-  congestion_surcharge
+  {money('trip_distance')} AS trip_distance, trip_type,
+  {money_cols},
+  payment_type, {PAYMENT_CASE} AS payment_type_description, {money('congestion_surcharge')} AS congestion_surcharge
 FROM ranked WHERE rn = 1
 """
 
