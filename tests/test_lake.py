@@ -95,6 +95,7 @@ def test_partitioned_load_drops_stale_days(spark, small_dir):
 def test_null_pickup_reads_back(spark):
     folder = tempfile.mkdtemp(prefix="nullday-")
     from tripmart.sources.warehouse import partitioned_load
+    # Made-up trips for the test: one without a pickup time.
     df = spark.createDataFrame([(1, None), (2, "2019-01-01 10:00:00")], "VendorID long, t string").select(
         "VendorID", F.col("t").cast("timestamp_ntz").alias("tpep_pickup_datetime"))
     stored = partitioned_load(df, "tpep_pickup_datetime", folder)
@@ -104,6 +105,7 @@ def test_null_pickup_reads_back(spark):
 def test_csv_keeps_na_and_rejects_wrong_suffix(spark):
     folder = tempfile.mkdtemp(prefix="csv-")
     src = os.path.join(folder, "zones.csv")
+    # Made-up lookup rows for the test: the NA / N/A texts and an empty zone name.
     with open(src, "w", newline="") as f:
         f.write('"LocationID","Borough","Zone","service_zone"\r\n264,"Unknown","NA","N/A"\r\n265,"Unknown",,"N/A"\r\n')
     out = csv_to_parquet(spark, src, os.path.join(folder, "out"))

@@ -1,4 +1,4 @@
-"""Core models compared with reference SQL on the small and the odd tables."""
+"""Core models compared with expected-result SQL on the small and the odd tables."""
 
 from __future__ import annotations
 
@@ -20,12 +20,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql_small(spark, small_dir, job, sql):
+def test_matches_expected_sql_small(spark, small_dir, job, sql):
     assert_matches_sql(job(spark, small_dir), sql, small_dir)
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql_odd(spark, odd_dir, job, sql):
+def test_matches_expected_sql_odd(spark, odd_dir, job, sql):
     assert_matches_sql(job(spark, odd_dir), sql, odd_dir)
 
 

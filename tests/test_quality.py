@@ -1,4 +1,4 @@
-"""Raw-table reports compared with reference SQL, on the small and the odd tables."""
+"""Raw-table reports compared with expected-result SQL, on the small and the odd tables."""
 
 from __future__ import annotations
 
@@ -28,5 +28,6 @@ def test_matches_sql_odd(spark, odd_dir, name):
 def test_base_normalisation_ignores_case_and_padding(spark):
     from pyspark.sql import functions as F
     from tripmart.operators.quality import normalise_base
+    # Made-up base numbers for the test, padded and in lower case.
     df = spark.createDataFrame([(" b01234 ",), ("B01234",), ("\tb01234",)], "b string")
     assert {r[0] for r in df.select(normalise_base(F.col("b"))).collect()} == {"B01234"}

@@ -1,4 +1,4 @@
-"""Fact and mart reports compared with reference SQL."""
+"""Fact and mart reports compared with expected-result SQL."""
 
 from __future__ import annotations
 

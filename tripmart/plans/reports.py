@@ -1,7 +1,7 @@
 """Report jobs over the trip fact and the revenue mart.
 
 Each job derives the fact from the raw tables (staging, dimension, joins)
-and runs one report operator on it.  The reference SQL beside each job
+and runs one report operator on it.  The expected-result SQL beside each job
 states the same result over the raw tables.
 """
 

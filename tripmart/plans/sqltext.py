@@ -1,4 +1,4 @@
-"""Building blocks for reference SQL (DuckDB dialect) used to test the jobs.
+"""Building blocks for expected-result SQL (DuckDB dialect) used to test the jobs.
 
 The statements run over the raw tables registered as views under their own
 names (``yellow_tripdata``, ``green_tripdata``, ``fhv_tripdata``,
