@@ -29,3 +29,13 @@ def test_report_matches_sql_odd(spark, odd_dir, name):
     job = getattr(reports, name)
     sql = getattr(reports, name.upper() + "_SQL")
     assert_matches_sql(job(spark, odd_dir), sql, odd_dir)
+
+
+@pytest.mark.parametrize("name", ["trip_duration_stats", "hourly_demand_profile", "daily_trip_counts"])
+def test_results_do_not_depend_on_session_time_zone(spark, mid_dir, name):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_matches_sql(getattr(reports, name)(spark, mid_dir), getattr(reports, name.upper() + "_SQL"), mid_dir)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

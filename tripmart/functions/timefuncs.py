@@ -30,9 +30,21 @@ def month_start_ts(c: Column | str) -> Column:
     return month_start(c).cast("timestamp_ntz")
 
 
+def clock_seconds(c: Column | str) -> Column:
+    """Seconds since 1970-01-01 00:00 of a zone-less clock time, fractions kept.
+
+    Built from the calendar date and the clock fields, so no session time
+    zone (and no daylight-saving shift) enters the arithmetic.
+    """
+    c = _col(c)
+    days = F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date")).cast("double")
+    return (days * 86400.0 + F.hour(c) * 3600.0 + F.minute(c) * 60.0
+            + F.date_part(F.lit("SECOND"), c).cast("double"))
+
+
 def duration_minutes(start: Column | str, end: Column | str) -> Column:
-    """end - start in fractional minutes."""
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(60_000_000.0)
+    """end - start in fractional minutes, independent of the session time zone."""
+    return (clock_seconds(end) - clock_seconds(start)) / F.lit(60.0)
 
 
 def weekday_iso(c: Column | str) -> Column:
