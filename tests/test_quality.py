@@ -11,7 +11,7 @@ NAMES = [
     "stray_row_report", "trip_anomaly_flags", "quarantine_invalid_trips", "exact_duplicate_report",
     "column_null_profile", "key_collision_report", "trip_surrogate_key", "payment_type_decode",
     "airport_fee_monthly", "cross_service_zone_demand", "fhv_base_daily_dispatches",
-    "fhv_shared_ride_share", "fhv_zone_flows", "fhv_zone_relationship_check",
+    "fhv_shared_ride_share", "fhv_zone_flows", "fhv_zone_relationship_check", "late_row_backlog",
 ]
 
 

@@ -13,6 +13,7 @@ NAMES = [
     "rolling_7day_zone_trips", "daily_trip_counts", "hourly_demand_profile", "borough_flow_matrix",
     "payment_mix_monthly", "tip_rate_by_payment", "trip_duration_stats", "vendor_monthly_share",
     "ratecode_distance_profile", "airport_trip_summary", "passenger_count_distribution",
+    "zone_pair_revenue_monthly",
 ]
 
 

@@ -198,3 +198,11 @@ def airport_trip_summary(fact: DataFrame, dim: DataFrame) -> DataFrame:
 def passenger_count_distribution(fact: DataFrame) -> DataFrame:
     agg = fact.groupBy("service_type", "passenger_count").agg(F.count(F.lit(1)).alias("trips"))
     return agg.withColumn("share", _share("trips", "service_type"))
+
+
+def zone_pair_revenue_monthly(fact: DataFrame) -> DataFrame:
+    """Trips, exact revenue and mean distance per service, pickup month and (pickup, dropoff) zone name."""
+    return fact.groupBy("service_type", month_start("pickup_datetime").alias("month"), "pickup_zone",
+                        "dropoff_zone").agg(
+        F.count(F.lit(1)).alias("trips"), revenue_sum().alias("revenue"),
+        exact_mean("trip_distance").alias("avg_distance"))

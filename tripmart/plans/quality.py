@@ -259,3 +259,19 @@ UNION ALL
 SELECT 'DOLocationID', DOLocationID, count(*) FROM fhv_tripdata
 WHERE DOLocationID IS NOT NULL AND DOLocationID NOT IN (SELECT LocationID FROM taxi_zone_lookup) GROUP BY 2
 """
+
+
+def late_row_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per monthly file, its rows picked up in other months, by pickup month.
+
+    These are the months an incremental refresh must recompute when the file
+    lands.
+    """
+    return _union([q.late_row_backlog(read_trips(spark, data_dir, s), s) for s in (YELLOW, GREEN, FHV)])
+
+
+LATE_ROW_BACKLOG_SQL = " UNION ALL ".join(
+    f"SELECT '{s.name}' AS service, source_file, CAST(date_trunc('month', {s.pickup}) AS DATE) AS pickup_month, "
+    f"count(*) AS rows FROM {s.table} WHERE {s.pickup} IS NOT NULL "
+    f"AND strftime({s.pickup}, '%Y-%m') <> regexp_extract(source_file, '(\\d{{4}}-\\d{{2}})', 1) GROUP BY 2, 3"
+    for s in (YELLOW, GREEN, FHV))

@@ -263,3 +263,15 @@ PASSENGER_COUNT_DISTRIBUTION_SQL = with_fact("""
 , a AS (SELECT service_type, passenger_count, count(*) AS trips FROM fact GROUP BY 1, 2)
 SELECT *, CAST(trips AS DOUBLE) / sum(trips) OVER (PARTITION BY service_type) AS share FROM a
 """)
+
+
+def zone_pair_revenue_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly trips and revenue per pickup-dropoff zone pair, for sizing flows."""
+    return r.zone_pair_revenue_monthly(fact_from_raw(spark, data_dir))
+
+
+ZONE_PAIR_REVENUE_MONTHLY_SQL = with_fact(f"""
+SELECT service_type, CAST(date_trunc('month', pickup_datetime) AS DATE) AS month, pickup_zone, dropoff_zone,
+  count(*) AS trips, sum(total_amount) AS revenue, {exact_mean('trip_distance')} AS avg_distance
+FROM fact GROUP BY 1, 2, 3, 4
+""")
