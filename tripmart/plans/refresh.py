@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,7 +28,7 @@ def warehouse_full_refresh(spark: SparkSession, data_dir: str, warehouse_dir: st
     2. Rebuild the zone dimension.
     3. Stage green and yellow from the partitioned tables (published as views).
     4. Rebuild the fact from staging and the dimension, then the mart from the stored fact.
-    5. Run the ten checks on staging and write the report.
+    5. Run the ten checks on staging and write the report (alongside step 4).
 
     Each table is overwritten in full, so rerunning, or restarting after a
     stop at any step, leaves the same tables as one clean run.  With
@@ -34,17 +36,26 @@ def warehouse_full_refresh(spark: SparkSession, data_dir: str, warehouse_dir: st
     error-level check failed.
     """
     wh = (warehouse_dir or fresh_work_dir(spark, "warehouse")).rstrip("/")
-    loaded = {s.name: load_partitioned(spark, data_dir, s, f"{wh}/{s.table}") for s in (YELLOW, GREEN, FHV)}
     zones = read_zones(spark, data_dir)
-    dim = publish_table(dim_zones(zones), f"{wh}/dim_zones")
+    # The three loads and the dimension are independent jobs: submit them together so
+    # the scheduler can run their tasks side by side.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        loads = {s.name: pool.submit(load_partitioned, spark, data_dir, s, f"{wh}/{s.table}")
+                 for s in (YELLOW, GREEN, FHV)}
+        dim_job = pool.submit(publish_table, dim_zones(zones), f"{wh}/dim_zones")
+        loaded = {name: job.result() for name, job in loads.items()}
+        dim = dim_job.result()
     # Staging feeds the fact and the ten checks: keep it cached (spilling to disk) meanwhile.
     staged = {s.name: publish_view(stage_trips(loaded[s.name], s), STAGING_VIEWS[s.name]).persist(
         StorageLevel.MEMORY_AND_DISK) for s in (GREEN, YELLOW)}
     try:
-        fact = publish_table(fact_trips(staged[GREEN.name], staged[YELLOW.name], dim), f"{wh}/fact_trips")
-        mart = publish_table(monthly_zone_revenue(fact), f"{wh}/dm_monthly_zone_revenue")
         models = {STAGING_VIEWS[name]: df for name, df in staged.items()}
-        report = publish_table(check_report(staging_checks(), models, zones).coalesce(1), f"{wh}/check_report")
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            report_job = pool.submit(publish_table, check_report(staging_checks(), models, zones).coalesce(1),
+                                     f"{wh}/check_report")
+            fact = publish_table(fact_trips(staged[GREEN.name], staged[YELLOW.name], dim), f"{wh}/fact_trips")
+            mart = publish_table(monthly_zone_revenue(fact), f"{wh}/dm_monthly_zone_revenue")
+            report = report_job.result()
     finally:
         for df in staged.values():
             df.unpersist()
