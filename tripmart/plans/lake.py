@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,9 +51,14 @@ FROM yellow_tripdata GROUP BY 1
 
 def backfill(spark: SparkSession, data_dir: str, lake_dir: str, first: str = BACKFILL_FIRST,
              last: str = BACKFILL_LAST, services: Sequence[Service] = (YELLOW, GREEN, FHV)) -> dict[str, DataFrame]:
-    """Land every month of the range for each service; rerunning is idempotent."""
+    """Land every month of the range for each service; rerunning is idempotent.
+
+    The services land into separate datasets, so their jobs are submitted together.
+    """
     months = lake.month_range(first, last)
-    return {s.name: ingest_months(spark, data_dir, s, months, lake_dir) for s in services}
+    with ThreadPoolExecutor(max_workers=len(services)) as pool:
+        jobs = {s.name: pool.submit(ingest_months, spark, data_dir, s, months, lake_dir) for s in services}
+        return {name: job.result() for name, job in jobs.items()}
 
 
 def backfill_trip_months(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -90,9 +96,12 @@ BACKFILL_TRIP_MONTHS_SQL = " UNION ALL ".join(_backfill_sql(s) for s in (YELLOW,
 def consolidate_service_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One dataset per service from all of its monthly files; rows per file read back."""
     out_dir = out_dir or fresh_work_dir(spark, "consolidated")
+    services = (YELLOW, GREEN, FHV)
+    with ThreadPoolExecutor(max_workers=len(services)) as pool:
+        jobs = [pool.submit(lake.consolidate, read_trips(spark, data_dir, s), s, out_dir) for s in services]
+        datasets = [job.result() for job in jobs]
     parts = []
-    for svc in (YELLOW, GREEN, FHV):
-        stored = lake.consolidate(read_trips(spark, data_dir, svc), svc, out_dir)
+    for stored in datasets:
         service = F.regexp_extract("source_file", r"^([a-z]+)_tripdata_", 1)
         parts.append(stored.groupBy(service.alias("service"), "source_file").agg(F.count(F.lit(1)).alias("rows")))
     out = parts[0]
