@@ -78,10 +78,56 @@ def run_check(check: Check, df: DataFrame, parent: DataFrame | None = None) -> D
     )
 
 
+def _row_level_failures(checks: list[Check], df: DataFrame, parents: dict) -> DataFrame:
+    """not_null, relationships and accepted_values checks of one model in a single pass.
+
+    Relationship checks join the (broadcast) parent ids to flag orphans; the
+    failures of every check are aggregated together and then unpivoted into
+    one row per check.
+    """
+    flagged = df
+    aggs = []
+    for i, c in enumerate(checks):
+        col = F.col(c.column)
+        if c.name == "not_null":
+            aggs.append(F.count_if(col.isNull()).alias(f"f{i}"))
+        elif c.name == "relationships":
+            ids = parents[c.parent_field].select(F.col("_parent").alias(f"_p{i}"))
+            flagged = flagged.join(ids, col == ids[f"_p{i}"], "left")
+            aggs.append(F.count_if(col.isNotNull() & F.col(f"_p{i}").isNull()).alias(f"f{i}"))
+        else:
+            bad = col.isNotNull() & ~col.isin(list(c.values))
+            aggs.append(F.count_distinct(F.when(bad, col)).alias(f"f{i}"))
+    counts = flagged.agg(*aggs)
+    rows = F.explode(F.array(*[
+        F.struct(F.lit(c.model).alias("model"), F.lit(c.column).alias("column_name"),
+                 F.lit(c.name).alias("check_name"), F.lit(c.severity).alias("severity"),
+                 F.col(f"f{i}").cast("long").alias("failures")) for i, c in enumerate(checks)]))
+    return counts.select(rows.alias("r")).select("r.*")
+
+
 def check_report(checks: Iterable[Check], models: Mapping[str, DataFrame],
                  parent: DataFrame | None = None) -> DataFrame:
-    """One row per check: model, column_name, check_name, severity, failures, status."""
-    parts = [run_check(c, models[c.model], parent) for c in checks]
+    """One row per check: model, column_name, check_name, severity, failures, status.
+
+    Per model, uniqueness needs its own aggregation by the column; all other
+    checks share one pass over the model.  Parent ids are broadcast once.
+    """
+    checks = list(checks)
+    parents = {}
+    for c in checks:
+        if c.name == "relationships" and c.parent_field not in parents:
+            parents[c.parent_field] = broadcast_if_small(
+                parent.select(F.col(c.parent_field).alias("_parent")).distinct())
+    parts = []
+    for model, df in models.items():
+        mine = [c for c in checks if c.model == model]
+        if not mine:
+            continue
+        parts += [run_check(c, df) for c in mine if c.name == "unique"]
+        row_level = [c for c in mine if c.name != "unique"]
+        if row_level:
+            parts.append(_row_level_failures(row_level, df, parents))
     report = parts[0]
     for p in parts[1:]:
         report = report.unionByName(p)
