@@ -87,3 +87,22 @@ def test_conform_rounds_doubles_fills_missing_and_ignores_case(spark):
     assert (rows[0].passenger_count, rows[0].RatecodeID, rows[0].payment_type) == (3, 1, -3)
     assert (rows[1].passenger_count, rows[1].RatecodeID, rows[1].payment_type) == (None, None, 3)
     assert rows[0].congestion_surcharge is None and rows[0].airport_fee is None
+
+
+def test_payment_decode_callable_from_sql(spark):
+    from tripmart.functions import register_sql_functions
+    register_sql_functions(spark)
+    got = [r.d for r in spark.sql("SELECT payment_type_description(c) AS d FROM VALUES (1), (6), (9), (NULL) AS t(c)").collect()]
+    assert got == ["Credit card", "Voided trip", None, None]
+
+
+def test_seed_csv_types_location_as_decimal(spark, tmp_path):
+    from tripmart.sources.seed import read_seed_csv
+    path = tmp_path / "seed.csv"
+    # Made-up seed rows for the test, with CRLF line ends and NA / N/A texts.
+    path.write_bytes(b'"LocationID","Borough","Zone","service_zone"\r\n1,"EWR","Newark Airport","EWR"\r\n'
+                     b'264,"Unknown","NA","N/A"\r\n')
+    df = read_seed_csv(spark, str(path))
+    assert dict(df.dtypes)["LocationID"] == "decimal(38,9)"
+    rows = {int(r.LocationID): r for r in df.collect()}
+    assert rows[264].Zone == "NA" and rows[264].service_zone == "N/A" and rows[1].Borough == "EWR"
