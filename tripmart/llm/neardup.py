@@ -170,8 +170,8 @@ def link_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     """The group of near copies of each document.
 
     Two documents are linked when their sets of ``length``-word shingles (A-Z in lower case) share at least
-    ``percent`` percent of their union.  Returns ``doc_id``, ``text_key`` (a hash of the text), ``n_shingles`` and
-    ``component_id``, the smallest id that links reach.  Documents without words have no shingles and no links.  Rows
+    ``percent`` percent of their union.  Returns ``doc_id``, ``text_key`` (a hash of the text), ``n_shingles``, ``group``
+    (a number for the documents that links connect) and ``component_id``, the smallest id among them.  Documents without words have no shingles and no links.  Rows
     with equal ids are judged apart; a null id is never the smallest.  A null text is empty.
     """
     spark = docs.sparkSession
@@ -197,4 +197,19 @@ def link_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     full = known.filter("n_shingles > 0")
     least = full.groupBy(F.col("group").alias("of")).agg(F.min("doc_id").alias("component_id"))
     full = full.join(least, F.col("group") == F.col("of")).drop("of")
-    return full.unionByName(known.filter("n_shingles = 0").withColumn("component_id", F.col("doc_id"))).drop("group")
+    alone = known.filter("n_shingles = 0").withColumn("group", F.lit(None).cast("long"))
+    return full.unionByName(alone.withColumn("component_id", F.col("doc_id")))
+
+
+def keep_one_of_each(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group of near copies: the one with the smallest id.
+
+    A null id is the largest.  Of rows with this id and text, one stays.  Documents without words all stay.
+    """
+    found = link_documents(docs, length, percent)
+    first = F.struct(F.isnull("doc_id").alias("none"), F.col("doc_id").alias("of_id"), F.col("text_key").alias("of_key"))
+    stay = found.filter("group is not null").groupBy("group").agg(F.min(first).alias("first")).select("first.of_id", "first.of_key")
+    text_key = F.xxhash64(F.coalesce(F.col("text"), F.lit("")))
+    full = docs.join(stay, F.col("doc_id").eqNullSafe(F.col("of_id")) & (text_key == F.col("of_key")))
+    alone = docs.join(found.filter("group is null").select(F.col("text_key").alias("of_key")).distinct(), text_key == F.col("of_key"), "left_semi")
+    return full.dropDuplicates(["of_id", "of_key"]).select(*docs.columns).unionByName(alone)

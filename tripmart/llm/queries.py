@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm import fmindex, lines, mixing, neardup, pieces, pivots, quality, radix
+from tripmart.llm import fmindex, language, lines, mixing, neardup, pieces, pivots, quality, radix, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
@@ -63,3 +63,16 @@ def near_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links of each embedding to others with a cosine of 0.9 or more, and its group."""
     return pivots.link_embeddings(_table(spark, data_dir, "embeddings", "vec_id", "embedding"), cosine=0.9)
+
+
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of each document under a language model that one document in seven is kept from."""
+    docs = _table(spark, data_dir, "documents", "doc_id", "text")
+    return language.score_documents(docs, F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2)
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of each document, learned from labels that one document in three is kept from."""
+    docs, labels = _table(spark, data_dir, "documents", "doc_id", "text"), _table(spark, data_dir, "labels", "doc_id", "toxic")
+    found = toxicity.score_toxicity(docs, labels, F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1)
+    return found.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
