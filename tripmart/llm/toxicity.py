@@ -136,11 +136,13 @@ class Toxicity:
                     spans = _spans(texts[i]) if shown[i] is None else shown[i][0]
                     if number == 0:
                         at = int(random.integers(0, max(1, len(spans) // STRIDE))) * STRIDE
-                    shown[i] = spans, b" ".join(spans[at:at + WINDOW])
+                    shown[i] = spans, spans[at:at + WINDOW]
             order = np.concatenate([random.permutation(len(texts)) for _ in range(-(-STEPS * BATCH // len(texts)))])
             for k in range(0, STEPS * BATCH, BATCH):
                 rows = order[k:k + BATCH]
-                word, string, owner, which, first = features(pack([shown[i][1] for i in rows]))
+                # A quarter of the words is left out by chance, so that no text is known by its own words.
+                some = [[word for word, stay in zip(shown[i][1], random.random(WINDOW) < 0.75) if stay] for i in rows]
+                word, string, owner, which, first = features(pack([b" ".join(words) for words in some]))
                 if not len(word):
                     continue
                 vectors, share = self.embed(word, string, owner)
