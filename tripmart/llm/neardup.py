@@ -18,6 +18,7 @@ from tripmart.llm.components import components, in_blocks
 from tripmart.llm.textblocks import LOWER, MIX, Block, blocks, hashes, pack, ragged, words
 from tripmart.session import fresh_work_dir
 
+WHITE = " \t\n\x0b\x0c\r"  # what separates words
 KEYS, ROWS = 24, 3
 BITS = 2048
 LEAF, FAN = 16, 8
@@ -211,5 +212,5 @@ def keep_one_of_each(docs: DataFrame, length: int = 5, percent: int = 80) -> Dat
     stay = found.filter("group is not null").groupBy("group").agg(F.min(first).alias("first")).select("first.of_id", "first.of_key")
     text_key = F.xxhash64(F.coalesce(F.col("text"), F.lit("")))
     full = docs.join(stay, F.col("doc_id").eqNullSafe(F.col("of_id")) & (text_key == F.col("of_key")))
-    alone = docs.join(found.filter("group is null").select(F.col("text_key").alias("of_key")).distinct(), text_key == F.col("of_key"), "left_semi")
+    alone = docs.filter(F.btrim(F.coalesce(F.col("text"), F.lit("")), F.lit(WHITE)) == "")
     return full.dropDuplicates(["of_id", "of_key"]).select(*docs.columns).unionByName(alone)
