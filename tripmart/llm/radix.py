@@ -64,4 +64,4 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
 
     See ``repeats.remove_repeats`` for the columns and for nulls and repeated ids.
     """
-    return remove_repeats(docs, Units(length, by_word=False, gram=8, shard_bytes=4 << 20), radix_match)
+    return remove_repeats(docs, Units(length, by_word=False, gram=8, shard_bytes=3 << 20), radix_match)

@@ -66,7 +66,7 @@ class Segments:
 
 
 def _squeeze(*arrays: np.ndarray) -> bytes:
-    return zstandard.compress(pickle.dumps(arrays, protocol=5), 3)
+    return zstandard.compress(pickle.dumps(arrays, protocol=5), 6)
 
 
 def _expand(packed: bytes) -> tuple[np.ndarray, ...]:
