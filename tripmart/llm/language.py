@@ -27,6 +27,7 @@ SIZE = 32
 START = FREQUENT + ENDINGS
 SAMPLE_DOCS = 3000  # training documents that the weights are fitted to
 LANES, STRETCH = 128, 20
+STRETCHES, PASSES = 600, 10  # a small sample is gone through again until one of these is reached
 
 
 def tokens(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -120,8 +121,11 @@ class Language:
             return
         before, symbol, fresh = (x[:steps * LANES].reshape(LANES, steps).T for x in (before, symbol, fresh))
         state, adam = np.zeros((LANES, SIZE), np.float32), Adam(self.weights, 0.01)
-        for t in range(0, steps, STRETCH):
+        starts = list(range(0, steps, STRETCH))
+        starts *= min(PASSES, -(-STRETCHES // len(starts)))
+        for number, t in enumerate(starts):
             part = slice(t, t + STRETCH)
+            state = state if t else np.zeros_like(state)
             states, kept = forward(self.weights["input"], state, self.weights["inner"], before[part], fresh[part])
             grads: dict[str, np.ndarray] = {}
             _, errors = self.predict(states.reshape(-1, SIZE), symbol[part].ravel(), grads)
@@ -130,7 +134,7 @@ class Language:
             grads["input"] = np.zeros_like(self.weights["input"])
             for k, column in enumerate(gates.reshape(-1, 3 * SIZE).T):
                 grads["input"][at, k] = np.bincount(which.ravel(), column)
-            adam.step(grads, share=1 - 0.9 * t / steps)
+            adam.step(grads, share=1 - 0.9 * number / len(starts))
             state = states[-1]
         self._measure()
 
