@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.session import fresh_work_dir
@@ -66,3 +66,11 @@ def roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         open_ = label[a] != label[b]
         a, b = a[open_], b[open_]
     return label
+
+
+def thin_out(rows: DataFrame, number: Column, count: int, most: int) -> DataFrame:
+    """About ``most`` of ``count`` rows: those whose ``number``, a 64-bit hash, is lowest; all rows if there are no more.
+
+    Unlike a sorted limit, no task sends more than its share to the driver.
+    """
+    return rows if count <= most else rows.filter(number < int(most / count * 2 ** 64) - 2 ** 63)

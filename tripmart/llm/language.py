@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.llm.components import thin_out
 from tripmart.llm.recurrent import Adam, backward, forward, normal, step
 from tripmart.llm.textblocks import LOWER, Block, blocks, hashes, pack, words
 from tripmart.session import fresh_work_dir
@@ -25,7 +26,7 @@ FREQUENT, CLASS = 2048, 32
 ENDINGS = 32
 SIZE = 32
 START = FREQUENT + ENDINGS
-SAMPLE_DOCS = 3000  # training documents that the weights are fitted to
+SAMPLE_DOCS = 3000  # training documents, or about as many, that the weights are fitted to
 LANES, STRETCH = 128, 20
 STRETCHES, PASSES = 600, 10  # a small sample is gone through again until one of these is reached
 
@@ -194,7 +195,12 @@ def score_documents(docs: DataFrame, held_out, sample_docs: int = SAMPLE_DOCS) -
     (training.select("text").mapInArrow(_count, "word long, ending int, n long").groupBy("word")
      .agg(F.first("ending").alias("ending"), F.sum("n").alias("n")).write.parquet(path))
     counts = spark.read.parquet(path)
-    top = counts.orderBy(F.desc("n"), "word").limit(TOP).toPandas()
+    # The frequent words are those above the lowest step of frequency that no more than TOP words reach.
+    step = F.floor(16 * F.log2("n")).cast("int")
+    steps = sorted(((r[0], r[1]) for r in counts.groupBy(step.alias("step")).count().collect()), reverse=True)
+    reached = np.cumsum([n for _, n in steps])
+    lowest = min((s for (s, _), n in zip(steps, reached) if n <= TOP), default=1 << 20)
+    top = counts.filter(step >= lowest).toPandas().sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     rest = np.zeros((2, ENDINGS))
     for ending, n, own in counts.groupBy("ending").agg(F.count("*"), F.sum("n")).collect():
@@ -204,9 +210,9 @@ def score_documents(docs: DataFrame, held_out, sample_docs: int = SAMPLE_DOCS) -
     if not len(top):
         top.loc[0] = 0, 0, 0
     model = Language(top["word"].to_numpy(np.int64).view(np.uint64), top["ending"].to_numpy(np.int64), top["n"].to_numpy(np.int64), total, distinct, rest)
-    sample = training.orderBy(F.xxhash64("doc_id", "text")).limit(sample_docs).select("text").collect()
+    sample = thin_out(training, F.xxhash64("doc_id", "text"), training.count(), sample_docs).select("text").collect()
     if sample:
-        word, ending, first = tokens(pack([r["text"].encode() for r in sample]))
+        word, ending, first = tokens(pack(sorted(r["text"].encode() for r in sample)))
         model.train(model.look_up(word, ending)[0], first)
     shared = spark.sparkContext.broadcast(model)
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.components import components, in_blocks, roots
+from tripmart.llm.components import components, in_blocks, roots, thin_out
 from tripmart.session import fresh_work_dir
 
 PIVOTS = (64, 2048)  # at least and at most; between them, twice the square root of the vectors
@@ -84,7 +84,8 @@ def link_embeddings(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     distinct = vectors.filter("content is not null").groupBy("content").agg(F.count("*").alias("copies"), F.first("vector").alias("vector"))
     distinct.write.parquet(path)
     distinct = spark.read.parquet(path)
-    pivots = distinct.orderBy("content").limit(min(max(PIVOTS[0], int(2 * count ** 0.5)), PIVOTS[1])).select("vector").collect()
+    most = min(max(PIVOTS[0], int(2 * count ** 0.5)), PIVOTS[1])
+    pivots = sorted(thin_out(distinct, F.col("content"), distinct.count(), most).select("vector").collect())
     pivots = np.array([r[0] for r in pivots]).reshape(-1, max(size, 1))
     pivots = pivots / np.linalg.norm(pivots, axis=1, keepdims=True)
 

@@ -12,13 +12,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.llm.components import thin_out
 from tripmart.llm.recurrent import Adam, backward, forward, normal, sigmoid
 from tripmart.llm.textblocks import LOWER, MIX, Block, blocks, hashes, pack, ragged, words
+from tripmart.session import fresh_work_dir
 
 WINDOW, STRIDE = 32, 16
 WORDS, STRINGS = 1 << 13, 1 << 14  # rows of the tables; hashes choose them
 WIDTH, SIZE = 16, 12
-SAMPLE_DOCS = 2000  # labelled documents of each kind that the network is fitted to, at most
+SAMPLE_DOCS = 2000  # labelled documents of each kind that the network is fitted to, or about as many
 ROUNDS, STEPS, BATCH = 5, 54, 64
 
 
@@ -164,7 +166,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, held_out, sample_docs: in
     """The toxicity of each document, from 0 to 1, learned from labelled documents.
 
     ``labels`` has ``doc_id`` and ``toxic`` (1 or 0; others are left out); ``held_out`` is a condition on ``doc_id`` under which a label is
-    never read.  At most ``sample_docs`` documents of each label are learned from, a fixed random choice.  Returns ``doc_id``,
+    never read.  About ``sample_docs`` documents of each label are learned from, a fixed random choice.  Returns ``doc_id``,
     ``held_out`` and ``score``.  Scores come from the text alone.  A null or empty text has the score of a
     window without words.  Each row is scored by itself, even where ids repeat.  Without labels of both kinds,
     the scores are those of an untrained network.
@@ -173,13 +175,16 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, held_out, sample_docs: in
     held_out = F.coalesce(held_out, F.lit(False))
     docs = docs.select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"))
     known = labels.filter(~held_out & F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    known = docs.join(known, "doc_id")
-    sample = [row for label in (0, 1) for row in known.filter(F.col("toxic") == label).orderBy(F.xxhash64("doc_id", "text")).limit(sample_docs)
-              .select("text", "toxic").collect()]
+    path = fresh_work_dir(spark, "labels")
+    known.write.parquet(path)
+    known = spark.read.parquet(path)
+    counts = dict(known.groupBy("toxic").count().collect())
+    parts = [thin_out(known.filter(F.col("toxic") == label), F.xxhash64("doc_id"), n, sample_docs) for label, n in counts.items()]
+    sample = sorted((r["text"].encode(), r["toxic"]) for part in parts for r in docs.join(part, "doc_id").select("text", "toxic").collect())
     network = Toxicity()
-    toxic = np.array([r["toxic"] for r in sample], np.float32)
+    toxic = np.array([label for _, label in sample], np.float32)
     if 0 < toxic.sum() < len(toxic):
-        network.train([r["text"].encode() for r in sample], toxic)
+        network.train([text for text, _ in sample], toxic)
     shared = spark.sparkContext.broadcast(network)
 
     def score(batches):
