@@ -15,7 +15,7 @@ CASES = [
     (models.build_dim_zones, sqltext.DIM_ZONES_SQL),
     (models.build_fact_trips, sqltext.FACT_TRIPS_SQL),
     (models.monthly_zone_revenue, sqltext.MONTHLY_ZONE_REVENUE_SQL),
-    (models.staging_check_report, sqltext.STAGING_CHECK_REPORT_SQL),
+    (models.staging_check_preview, sqltext.STAGING_CHECK_REPORT_SQL),
 ]
 
 
@@ -38,14 +38,12 @@ def test_staging_rows_equal_distinct_keys(spark, mid_dir):
         assert job(spark, mid_dir).count() == raw.select("VendorID", pickup).distinct().count()
 
 
-def test_error_check_stops_the_run(spark, mid_dir):
-    report = models.staging_check_report(spark, mid_dir)
-    errors = report.where("status = 'error'").count()
-    if errors:
-        with pytest.raises(DataQualityError):
-            enforce(report)
-    else:
-        enforce(report)
+def test_error_check_stops_the_run(spark, mid_dir, tmp_path):
+    with pytest.raises(DataQualityError):  # some green dropoff zones aren't in the lookup
+        models.staging_check_report(spark, mid_dir, str(tmp_path / "report"))
+    left = spark.read.parquet(str(tmp_path / "report"))
+    assert left.count() == 10 and left.where("status = 'error'").count()
+    enforce(left.where("status != 'error'"))  # without one, a run goes on
 
 
 def test_mart_totals_equal_fact_totals(spark, small_dir):

@@ -72,6 +72,8 @@ def pagerank(edges: DataFrame, tol: float = 1e-10, block: int = 10, max_iter: in
                 F.sum(F.abs(F.col("a.rank") - F.col("b.rank")))).first()[0]
             if change < tol:
                 break
+        else:
+            raise RuntimeError(f"ranks still changed by {change} after {done} steps")
         trips_in = edges.groupBy(F.col("dst").alias("id")).agg(F.sum("w").alias("trips_in"))
         result = ranks.join(trips_in, "id", "left").select(
             F.col("id").alias("locationid"), "rank", F.coalesce("trips_in", F.lit(0)).cast("long").alias("trips_in"))
@@ -81,7 +83,7 @@ def pagerank(edges: DataFrame, tol: float = 1e-10, block: int = 10, max_iter: in
             remove_own_folder(spark, p)
 
 
-def label_propagation(edges: DataFrame, max_iter: int = 40, block: int = 4) -> DataFrame:
+def label_propagation(edges: DataFrame) -> DataFrame:
     """Communities by modularity-adjusted label propagation on the undirected trip graph.
 
     Every zone starts with its own id as label.  In each step a zone takes the
@@ -89,13 +91,15 @@ def label_propagation(edges: DataFrame, max_iter: int = 40, block: int = 4) -> D
     labelled l, less what a random graph with the same degrees would give
     (k_u its weighted degree, K_l the total degree of the other zones labelled
     l, m the total weight).  The penalty keeps hub zones from absorbing everything.  Ties go
-    to the smallest label; self-loops are ignored; stops when no label changes.
-    Zones with even and odd ids update in alternate steps, which stops the
-    two-cycle oscillation of fully synchronous updates.
+    to the smallest label; self-loops are ignored.  Zones with even and odd ids
+    update in alternate steps.  A pair of steps counts only if it raises the
+    modularity of the whole division; the first that doesn't ends the search,
+    so it always ends, with the best labels seen.
     """
     spark = edges.sparkSession
     scratch: list[str] = []
     try:
+        edges = _materialise(spark, edges, scratch)
         und = edges.where(F.col("src") != F.col("dst"))
         und = und.select("src", "dst", "w").union(und.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "w"))
         und = _materialise(spark, und.groupBy("src", "dst").agg(F.sum("w").cast("double").alias("w")), scratch)
@@ -121,16 +125,20 @@ def label_propagation(edges: DataFrame, max_iter: int = 40, block: int = 4) -> D
             return lab.join(chosen, lab["id"] == chosen["cid"], "left").select(
                 "id", F.when(movable, F.coalesce("new_label", "label")).otherwise(F.col("label")).alias("label"))
 
-        done = 0
-        while done < max_iter:
-            prev = labels
-            for i in range(block):
-                labels = step(labels, i % 2)
-            labels = _materialise(spark, labels, scratch)
-            done += block
-            changed = labels.alias("a").join(prev.alias("b"), "id").where(F.col("a.label") != F.col("b.label")).count()
-            if changed == 0:
+        def modularity(lab: DataFrame) -> float:
+            ends = und.join(lab.withColumnsRenamed({"id": "src", "label": "a"}), "src").join(
+                lab.withColumnsRenamed({"id": "dst", "label": "b"}), "dst")
+            inside = ends.where("a = b").agg(F.sum("w")).first()[0] or 0.0
+            volumes = lab.join(deg, "id").groupBy("label").agg((F.sum("k") / two_m).alias("v"))
+            return inside / two_m - (volumes.agg(F.sum(F.col("v") * F.col("v"))).first()[0] or 0.0)
+
+        reached = modularity(labels)
+        while True:
+            after = _materialise(spark, step(step(labels, 0), 1), scratch)
+            now = modularity(after)
+            if now <= reached + 1e-9:
                 break
+            labels, reached = after, now
         return _materialise(spark, labels, [])
     finally:
         for p in scratch:

@@ -2,11 +2,8 @@
 
 Rows of ``updates`` replace stored rows with the same key (NULL equal to
 NULL, so a NULL month is one key); all other rows
-stay.  Only the partitions the updates fall in are read and rewritten.  The
-new contents of those partitions are written once as a scratch table under
-the shared checkpoint folder (cutting the lineage to the files about to be
-replaced), then swapped in with dynamic partition overwrite; the scratch
-table is removed by the same call.
+stay.  Only the partitions the updates fall in are read and rewritten, by
+``swap.replace_partitions``, so a stop in the middle loses no row.
 """
 
 from __future__ import annotations
@@ -16,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.operators.swap import finish_pending, replace_partitions
 from tripmart.session import fresh_work_dir, path_exists, remove_own_folder
 
 
@@ -32,6 +30,7 @@ def _partition_filter(parts: Sequence[tuple], cols: Sequence[str]):
 def upsert_partitions(spark: SparkSession, table_dir: str, updates: DataFrame, key: Sequence[str],
                       partition_cols: Sequence[str]) -> list[tuple]:
     """Upsert ``updates`` by ``key``; returns the touched partition values."""
+    finish_pending(spark, table_dir, partition_cols)
     scratch = []
     try:
         path = fresh_work_dir(spark, "upsert-batch")
@@ -50,12 +49,8 @@ def upsert_partitions(spark: SparkSession, table_dir: str, updates: DataFrame, k
                 cond = existing[k].eqNullSafe(keys[f"_k{i}"])
                 same = cond if same is None else same & cond
             kept = existing.join(keys, same, "left_anti")
-            path = fresh_work_dir(spark, "upsert-content")
-            kept.unionByName(incoming.select(*kept.columns)).write.parquet(path)
-            scratch.append(path)
-            content = spark.read.parquet(path)
-        (content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                .partitionBy(*partition_cols).parquet(table_dir))
+            content = kept.unionByName(incoming.select(*kept.columns))
+        replace_partitions(spark, content, table_dir, partition_cols)
         return parts
     finally:
         for p in scratch:

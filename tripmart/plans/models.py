@@ -75,8 +75,8 @@ def staging_report(spark: SparkSession, data_dir: str, models: dict | None = Non
 
 
 def staging_check_report(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                         fail_on_error: bool = False) -> DataFrame:
-    """Run the checks, write the report, and optionally stop on an error-level failure.
+                         fail_on_error: bool = True) -> DataFrame:
+    """Run the checks, write the report, and by default stop on an error-level failure.
 
     The report is written before the gate runs, so a failed run still leaves
     its report behind.
@@ -93,3 +93,8 @@ def staging_check_report(spark: SparkSession, data_dir: str, out_dir: str | None
     if fail_on_error:
         enforce(report)
     return report
+
+
+def staging_check_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The written check report, also where an error-level check failed."""
+    return staging_check_report(spark, data_dir, fail_on_error=False)

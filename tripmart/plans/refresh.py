@@ -21,7 +21,7 @@ from tripmart.sources.warehouse import publish_table, publish_view
 
 
 def warehouse_full_refresh(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None,
-                           fail_on_error: bool = False) -> DataFrame:
+                           fail_on_error: bool = True) -> DataFrame:
     """Rebuild every table from the raw files, in dependency order, and return the mart.
 
     1. Replace the day-partitioned yellow, green and FHV tables.
@@ -31,9 +31,9 @@ def warehouse_full_refresh(spark: SparkSession, data_dir: str, warehouse_dir: st
     5. Run the ten checks on staging and write the report (alongside step 4).
 
     Each table is overwritten in full, so rerunning, or restarting after a
-    stop at any step, leaves the same tables as one clean run.  With
-    ``fail_on_error`` the run raises after the report is written when an
-    error-level check failed.
+    stop at any step, leaves the same tables as one clean run.  The run
+    raises after all tables are written when an error-level check failed,
+    unless ``fail_on_error`` is off.
     """
     wh = (warehouse_dir or fresh_work_dir(spark, "warehouse")).rstrip("/")
     zones = read_zones(spark, data_dir)
@@ -62,3 +62,8 @@ def warehouse_full_refresh(spark: SparkSession, data_dir: str, warehouse_dir: st
     if fail_on_error:
         enforce(report)
     return mart
+
+
+def warehouse_refresh_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mart of a full refresh, also where an error-level check failed."""
+    return warehouse_full_refresh(spark, data_dir, fail_on_error=False)
