@@ -11,7 +11,8 @@ import tempfile
 import duckdb
 import pytest
 
-from tripmart.session import build_session
+from tripmart.plans.models import build_fact_trips
+from tripmart.session import build_session, fresh_work_dir
 
 RAW_TABLES = ("yellow_tripdata", "green_tripdata", "fhv_tripdata", "taxi_zone_lookup")
 
@@ -42,6 +43,21 @@ def small_dir() -> str:
     return f"{data_root()}/sf0.001"
 
 
+@pytest.fixture(scope="session")
+def small_fact(spark, small_dir) -> str:
+    """The fact of the small tables, stored once for all tests."""
+    path = fresh_work_dir(spark, "small-fact")
+    build_fact_trips(spark, small_dir, path)
+    return path
+
+
+@pytest.fixture(scope="session")
+def mid_fact(spark, mid_dir) -> str:
+    path = fresh_work_dir(spark, "mid-fact")
+    build_fact_trips(spark, mid_dir, path)
+    return path
+
+
 @pytest.fixture(scope="session")
 def mid_dir() -> str:
     return f"{data_root()}/sf0.01"

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tests.compare import assert_matches_sql
 from tripmart.operators import graph, learning
 from tripmart.plans import analytics as a
-from tripmart.plans.models import fact_from_raw
 from tripmart.sources.tables import read_trips
+from tripmart.sources.warehouse import read_fact
 
 
 def test_approx_distinct_keys_within_bound(spark, small_dir):
@@ -24,9 +24,9 @@ def test_approx_distinct_keys_within_bound(spark, small_dir):
             assert abs(approx - r["count"]) <= 0.05 * r["count"] and approx <= rows
 
 
-def test_quantiles_are_group_values_with_rank_error(spark, small_dir):
-    fact = fact_from_raw(spark, small_dir).where(F.col("trip_distance").isNotNull())
-    got = a.approx_distance_quantiles(spark, small_dir).collect()
+def test_quantiles_are_group_values_with_rank_error(spark, small_dir, small_fact):
+    fact = read_fact(spark, small_fact).where(F.col("trip_distance").isNotNull())
+    got = a.approx_distance_quantiles(spark, small_dir, small_fact).collect()
     for r in got:
         vals = sorted(float(x.trip_distance) for x in fact.where(
             (F.col("service_type") == r.service_type) & F.col("pickup_borough").eqNullSafe(r.pickup_borough)).collect())
@@ -42,8 +42,8 @@ def test_top_pairs_match_exact(spark, small_dir):
     assert_matches_sql(a.approx_top_zone_pairs(spark, small_dir), a.APPROX_TOP_ZONE_PAIRS_SQL, small_dir)
 
 
-def test_sample_is_reproducible_and_within_bounds(spark, mid_dir):
-    fact = fact_from_raw(spark, mid_dir)
+def test_sample_is_reproducible_and_within_bounds(spark, mid_dir, mid_fact):
+    fact = read_fact(spark, mid_fact)
     s1 = a.stratified_trip_sample(spark, mid_dir, seed=3)
     s2 = a.stratified_trip_sample(spark, mid_dir, seed=3)
     assert sorted(map(tuple, s1.collect())) == sorted(map(tuple, s2.collect()))
@@ -55,8 +55,8 @@ def test_sample_is_reproducible_and_within_bounds(spark, mid_dir):
         assert abs(k.get(key, 0) - 0.01 * size) <= 4 * math.sqrt(0.0099 * size) + 1
 
 
-def test_pagerank_matches_power_iteration(spark, small_dir):
-    fact = fact_from_raw(spark, small_dir)
+def test_pagerank_matches_power_iteration(spark, small_dir, small_fact):
+    fact = read_fact(spark, small_fact)
     edges = graph.trip_edges(fact).collect()
     ids = sorted({e.src for e in edges} | {e.dst for e in edges})
     pos = {v: i for i, v in enumerate(ids)}
@@ -74,7 +74,7 @@ def test_pagerank_matches_power_iteration(spark, small_dir):
         r = nxt
         if change < 1e-10:
             break
-    got = {row.locationid: row for row in a.zone_flow_pagerank(spark, small_dir).collect()}
+    got = {row.locationid: row for row in a.zone_flow_pagerank(spark, small_dir, small_fact).collect()}
     assert len(got) == n
     for v in ids:
         assert abs(got[v].rank - r[pos[v]]) < 1e-9
@@ -92,14 +92,14 @@ def test_label_propagation_separates_two_dense_groups(spark):
     assert labels[1] != labels[4]
 
 
-def test_communities_cover_every_zone(spark, small_dir):
-    df = a.zone_communities(spark, small_dir)
+def test_communities_cover_every_zone(spark, small_dir, small_fact):
+    df = a.zone_communities(spark, small_dir, small_fact)
     assert df.count() == df.select("locationid").distinct().count() > 0
 
 
-def test_fare_model_quality(spark, mid_dir):
-    pred = a.fare_regression(spark, mid_dir)
-    rows = learning.fare_model_rows(fact_from_raw(spark, mid_dir)).where(F.col("year") == 2020)
+def test_fare_model_quality(spark, mid_dir, mid_fact):
+    pred = a.fare_regression(spark, mid_dir, mid_fact)
+    rows = learning.fare_model_rows(read_fact(spark, mid_fact)).where(F.col("year") == 2020)
     j = pred.join(rows.select("service_type", "tripid", F.col("fare_amount").cast("double").alias("y")),
                   ["service_type", "tripid"])
     assert j.count() == rows.count() == pred.count()
@@ -107,22 +107,22 @@ def test_fare_model_quality(spark, mid_dir):
     assert 1 - r[0] / r[1] >= 0.85
 
 
-def test_tip_model_beats_mean(spark, mid_dir):
-    base = learning.with_trip_features(fact_from_raw(spark, mid_dir)).where(
+def test_tip_model_beats_mean(spark, mid_dir, mid_fact):
+    base = learning.with_trip_features(read_fact(spark, mid_fact)).where(
         (F.col("payment_type") == 1) & (F.col("fare_amount") > 0))
     mean_tip = base.where("year = 2019").agg(F.avg(F.col("tip_amount").cast("double"))).first()[0]
     test = base.where("year = 2020").select("service_type", "tripid", F.col("tip_amount").cast("double").alias("y"))
-    j = a.tip_amount_regression(spark, mid_dir).join(test, ["service_type", "tripid"])
+    j = a.tip_amount_regression(spark, mid_dir, mid_fact).join(test, ["service_type", "tripid"])
     r = j.agg(F.sqrt(F.avg((F.col("y") - F.col("predicted_tip")) ** 2)),
               F.sqrt(F.avg((F.col("y") - F.lit(mean_tip)) ** 2))).first()
     assert r[0] <= 0.8 * r[1]
 
 
-def test_duration_model_not_worse_than_mean(spark, mid_dir):
-    base = learning.with_trip_features(fact_from_raw(spark, mid_dir)).where(
+def test_duration_model_not_worse_than_mean(spark, mid_dir, mid_fact):
+    base = learning.with_trip_features(read_fact(spark, mid_fact)).where(
         F.col("minutes").between(1, 180) & (F.col("trip_distance") > 0) & (F.col("trip_distance") <= 100))
     m = base.where("year = 2019").agg(F.avg("minutes")).first()[0]
-    j = a.trip_duration_regression(spark, mid_dir).join(
+    j = a.trip_duration_regression(spark, mid_dir, mid_fact).join(
         base.where("year = 2020").select("service_type", "tripid", "minutes"), ["service_type", "tripid"])
     r = j.agg(F.sqrt(F.avg((F.col("minutes") - F.col("predicted_minutes")) ** 2)),
               F.sqrt(F.avg((F.col("minutes") - F.lit(m)) ** 2))).first()

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from tripmart.operators.joins import broadcast_if_small
+from tripmart.operators.reports import daily_trip_counts, rolling_7day_zone_trips
+from tripmart.sources.warehouse import read_fact
 from tripmart.plans.models import fact_from_raw
 from tripmart.operators.marts import monthly_zone_revenue
 
@@ -39,3 +43,14 @@ def test_broadcast_only_within_bound(spark):
         assert "BroadcastHashJoin" not in plan
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_month_filter_reads_only_its_partitions(spark, small_fact):
+    plan = _plan(daily_trip_counts(read_fact(spark, small_fact, "2019-03", "2019-04")))
+    assert "PartitionFilters: [isnotnull(pickup_month" in plan
+    files = {r.f for r in read_fact(spark, small_fact, "2019-03", "2019-03").select(F.input_file_name().alias("f")).distinct().collect()}
+    assert files and all("pickup_month=2019-03-01" in f for f in files)
+
+
+def test_rolling_days_read_the_fact_once(spark, small_fact):
+    assert _plan(rolling_7day_zone_trips(read_fact(spark, small_fact))).count("Scan parquet") == 1

@@ -18,10 +18,10 @@ NAMES = [
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_report_matches_sql(spark, small_dir, name):
+def test_report_matches_sql(spark, small_dir, small_fact, name):
     job = getattr(reports, name)
     sql = getattr(reports, name.upper() + "_SQL")
-    assert_matches_sql(job(spark, small_dir), sql, small_dir)
+    assert_matches_sql(job(spark, small_dir, small_fact), sql, small_dir)
 
 
 @pytest.mark.parametrize("name", ["borough_monthly_revenue_rollup", "top_revenue_zones_monthly",
@@ -33,7 +33,7 @@ def test_report_matches_sql_odd(spark, odd_dir, name):
 
 
 @pytest.mark.parametrize("name", ["trip_duration_stats", "hourly_demand_profile", "daily_trip_counts"])
-def test_results_do_not_depend_on_session_time_zone(spark, mid_dir, name):
+def test_results_do_not_depend_on_session_time_zone(spark, mid_dir, name):  # from raw: staging must not depend on it either
     before = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:

@@ -213,8 +213,8 @@ def fhv_orphan_zones(fhv: DataFrame, lookup: DataFrame) -> DataFrame:
 
 
 def late_row_backlog(df: DataFrame, service: Service) -> DataFrame:
-    """Rows of each monthly file whose pickup lies in another month, per that pickup month."""
+    """Rows of each monthly file whose pickup lies in another month or is NULL, per that pickup month."""
     pickup_month = F.substring(F.to_date(F.col(service.pickup)).cast("string"), 1, 7)
-    rows = df.where(F.col(service.pickup).isNotNull() & (pickup_month != file_month("source_file")))
+    rows = df.where(F.col(service.pickup).isNull() | (pickup_month != file_month("source_file")))
     return rows.groupBy(F.lit(service.name).alias("service"), "source_file",
                         month_start(service.pickup).alias("pickup_month")).agg(F.count(F.lit(1)).alias("rows"))

@@ -98,19 +98,21 @@ def zone_rank_in_borough(fact: DataFrame) -> DataFrame:
 def rolling_7day_zone_trips(fact: DataFrame, start: str = "2019-01-01", end: str = "2020-12-31") -> DataFrame:
     """Daily pickups per zone over a full calendar, with a trailing 7-day total.
 
-    The calendar is generated per zone (a sequence, not a join), the daily
-    counts are joined on (zone, date), and the trailing sum is a window of
-    seven rows inside one zone, whose size is the calendar length.
+    Each day with pickups also makes the empty days up to the next one, and a zone's
+    first day those before it, so trips are read once.  The trailing sum is a
+    window of seven rows inside one zone, which has no more rows than the calendar has days.
     """
     day = pickup_date("pickup_datetime")
     lo, hi = F.lit(start).cast("date"), F.lit(end).cast("date")
     in_range = fact.where(day.between(lo, hi))
-    daily = in_range.groupBy("pickup_locationid", day.alias("pickup_date")).agg(
-        F.count(F.lit(1)).alias("trips"))
-    zones = daily.select("pickup_locationid").distinct()
-    grid = zones.select("pickup_locationid", F.explode(F.sequence(lo, hi)).alias("pickup_date"))
-    full = grid.join(daily, ["pickup_locationid", "pickup_date"], "left").withColumn(
-        "trips", F.coalesce(F.col("trips"), F.lit(0)).cast("long"))
+    daily = in_range.groupBy("pickup_locationid", day.alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    days = Window.partitionBy("pickup_locationid").orderBy("day")
+    first = F.when(F.lag("day").over(days).isNull(), lo).otherwise(F.col("day"))
+    last = F.coalesce(F.date_sub(F.lead("day").over(days), 1), hi)
+    spans = daily.select("pickup_locationid", "day", "n", first.alias("first"), last.alias("last"))
+    full = spans.select("pickup_locationid", "day", "n", F.explode(F.sequence("first", "last")).alias("pickup_date"))
+    full = full.select("pickup_locationid", "pickup_date",
+                       F.when(F.col("pickup_date") == F.col("day"), F.col("n")).otherwise(0).cast("long").alias("trips"))
     w = Window.partitionBy("pickup_locationid").orderBy("pickup_date").rowsBetween(-6, 0)
     return full.select("pickup_locationid", "pickup_date", "trips",
                        F.sum("trips").over(w).cast("long").alias("trips_7d"))

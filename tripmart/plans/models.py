@@ -14,21 +14,28 @@ from tripmart.operators.zones import dim_zones
 from tripmart.schemas import GREEN, YELLOW, Service
 from tripmart.session import fresh_work_dir
 from tripmart.sources.tables import read_trips, read_zones
-from tripmart.sources.warehouse import publish_table, publish_view
+from tripmart.sources.warehouse import publish_fact, publish_table, publish_view, read_fact
 
 STAGING_VIEWS = {GREEN.name: "stg_green_tripdata", YELLOW.name: "stg_yellow_tripdata"}
 
 
-def staged(spark: SparkSession, data_dir: str, service: Service) -> DataFrame:
-    return stage_trips(read_trips(spark, data_dir, service), service)
+def staged(spark: SparkSession, data_dir: str, service: Service, test_rows: int | None = None) -> DataFrame:
+    """Staged trips of one service; in a test run, at most ``test_rows`` of them."""
+    trips = stage_trips(read_trips(spark, data_dir, service), service)
+    return trips if test_rows is None else test_run_limit(trips, test_rows)
 
 
-def fact_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_from_raw(spark: SparkSession, data_dir: str, test_rows: int | None = None) -> DataFrame:
     """The fact computed lazily from the raw tables (nothing written)."""
-    return fact_trips(staged(spark, data_dir, GREEN), staged(spark, data_dir, YELLOW),
+    return fact_trips(staged(spark, data_dir, GREEN, test_rows), staged(spark, data_dir, YELLOW, test_rows),
                       dim_zones(read_zones(spark, data_dir)))
 
 
+def fact_rows(spark: SparkSession, data_dir: str, fact_dir: str | None = None) -> DataFrame:
+    """The fact stored in ``fact_dir``, or derived from the raw tables where none is named."""
+    return read_fact(spark, fact_dir) if fact_dir else fact_from_raw(spark, data_dir)
+
+
 def stage_green_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned green trips, published as the view stg_green_tripdata."""
     return publish_view(staged(spark, data_dir, GREEN), STAGING_VIEWS[GREEN.name])
@@ -55,16 +62,21 @@ def build_dim_zones(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return publish_table(dim_zones(read_zones(spark, data_dir)), out_dir)
 
 
-def build_fact_trips(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Trip fact, written as a table rebuilt in full."""
+def build_fact_trips(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                     test_rows: int | None = None) -> DataFrame:
+    """Trip fact, written as a table by service and pickup month, rebuilt in full.
+
+    ``test_rows`` limits the staged rows of each service, for quick development runs.
+    """
     out_dir = out_dir or fresh_work_dir(spark, "fact_trips")
-    return publish_table(fact_from_raw(spark, data_dir), out_dir)
+    return publish_fact(fact_from_raw(spark, data_dir, test_rows), out_dir)
 
 
-def monthly_zone_revenue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def monthly_zone_revenue(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                         test_rows: int | None = None) -> DataFrame:
     """Revenue mart over the stored fact, written as a table rebuilt in full."""
     out_dir = out_dir or fresh_work_dir(spark, "revenue")
-    fact = publish_table(fact_from_raw(spark, data_dir), f"{out_dir}/fact_trips")
+    fact = build_fact_trips(spark, data_dir, f"{out_dir}/fact_trips", test_rows)
     return publish_table(revenue_mart(fact), f"{out_dir}/dm_monthly_zone_revenue")
 
 
@@ -82,8 +94,9 @@ def staging_check_report(spark: SparkSession, data_dir: str, out_dir: str | None
     its report behind.
     """
     out_dir = out_dir or fresh_work_dir(spark, "check_report")
-    # Each model is read by five checks: keep it cached (spilling to disk) while they run.
-    models = {STAGING_VIEWS[s.name]: staged(spark, data_dir, s).persist(StorageLevel.MEMORY_AND_DISK)
+    # Each model is read by five checks: keep the columns they use cached (spilling to disk) while they run.
+    used = sorted({check.column for check in staging_checks()})
+    models = {STAGING_VIEWS[s.name]: staged(spark, data_dir, s).select(*used).persist(StorageLevel.MEMORY_AND_DISK)
               for s in (GREEN, YELLOW)}
     try:
         report = publish_table(staging_report(spark, data_dir, models).coalesce(1), out_dir)

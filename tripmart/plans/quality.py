@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
 from tripmart.operators import quality as q
@@ -67,21 +66,17 @@ TRIP_ANOMALY_FLAGS_SQL = " UNION ALL ".join(_anomaly_sql(s) for s in (YELLOW, GR
 def quarantine_invalid_trips(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split raw taxi rows into accepted and quarantined tables; count rows per reason.
 
-    Each service's flagged rows are computed once (kept while both tables are
-    written), then the accepted rows and the rejected rows with their reason
-    go to separate tables.  The counts are read back from the written tables.
+    The accepted rows and the rejected rows with their reason go to separate
+    tables, each in one scan with map-side joins.  The counts are read back from the written tables.
     """
     out_dir = out_dir or fresh_work_dir(spark, "quarantine")
     zones = read_zones(spark, data_dir)
     counts = []
     for svc in (YELLOW, GREEN):
-        flagged = q.quarantine_reason(read_trips(spark, data_dir, svc), zones).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            accepted_path, quarantine_path = f"{out_dir}/{svc.name}/accepted", f"{out_dir}/{svc.name}/quarantine"
-            flagged.where(F.col("reason") == "accepted").drop("reason").write.mode("overwrite").parquet(accepted_path)
-            flagged.where(F.col("reason") != "accepted").write.mode("overwrite").parquet(quarantine_path)
-        finally:
-            flagged.unpersist()
+        flagged = q.quarantine_reason(read_trips(spark, data_dir, svc), zones)
+        accepted_path, quarantine_path = f"{out_dir}/{svc.name}/accepted", f"{out_dir}/{svc.name}/quarantine"
+        flagged.where(F.col("reason") == "accepted").drop("reason").write.mode("overwrite").parquet(accepted_path)
+        flagged.where(F.col("reason") != "accepted").write.mode("overwrite").parquet(quarantine_path)
         accepted = spark.read.parquet(accepted_path).groupBy(F.lit("accepted").alias("reason")).count()
         rejected = spark.read.parquet(quarantine_path).groupBy("reason").count()
         counts.append(accepted.unionByName(rejected).select(
@@ -265,13 +260,13 @@ def late_row_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per monthly file, its rows picked up in other months, by pickup month.
 
     These are the months an incremental refresh must recompute when the file
-    lands.
+    lands; NULL stands for rows without a pickup time.
     """
     return _union([q.late_row_backlog(read_trips(spark, data_dir, s), s) for s in (YELLOW, GREEN, FHV)])
 
 
 LATE_ROW_BACKLOG_SQL = " UNION ALL ".join(
     f"SELECT '{s.name}' AS service, source_file, CAST(date_trunc('month', {s.pickup}) AS DATE) AS pickup_month, "
-    f"count(*) AS rows FROM {s.table} WHERE {s.pickup} IS NOT NULL "
-    f"AND strftime({s.pickup}, '%Y-%m') <> regexp_extract(source_file, '(\\d{{4}}-\\d{{2}})', 1) GROUP BY 2, 3"
+    f"count(*) AS rows FROM {s.table} WHERE {s.pickup} IS NULL "
+    f"OR strftime({s.pickup}, '%Y-%m') <> regexp_extract(source_file, '(\\d{{4}}-\\d{{2}})', 1) GROUP BY 2, 3"
     for s in (YELLOW, GREEN, FHV))

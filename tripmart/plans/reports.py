@@ -1,7 +1,7 @@
 """Report jobs over the trip fact and the revenue mart.
 
-Each job derives the fact from the raw tables (staging, dimension, joins)
-and runs one report operator on it.  The expected-result SQL beside each job
+Each job runs one report operator on the fact.  ``fact_dir`` names a stored fact
+to read; without one, the fact is derived from the raw tables.  The expected-result SQL beside each job
 states the same result over the raw tables.
 """
 
@@ -12,18 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmart.operators import reports as r
 from tripmart.operators.marts import monthly_zone_revenue as revenue_mart
 from tripmart.operators.zones import dim_zones
-from tripmart.plans.models import fact_from_raw
+from tripmart.plans.models import fact_rows
 from tripmart.plans.sqltext import exact_mean, with_fact, with_mart
 from tripmart.sources.tables import read_zones
 
 
-def _mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return revenue_mart(fact_from_raw(spark, data_dir))
+def _mart(spark: SparkSession, data_dir: str, fact_dir: str | None = None) -> DataFrame:
+    return revenue_mart(fact_rows(spark, data_dir, fact_dir))
 
 
-def green_trip_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def green_trip_type_mix(spark: SparkSession, data_dir: str, fact_dir: str | None = None) -> DataFrame:
     """Street-hail versus dispatched green trips per pickup month, with revenue."""
-    return r.green_trip_type_mix(fact_from_raw(spark, data_dir))
+    return r.green_trip_type_mix(fact_rows(spark, data_dir, fact_dir))
 
 
 GREEN_TRIP_TYPE_MIX_SQL = with_fact("""
@@ -35,9 +35,9 @@ SELECT month, trip_type, trips, revenue,
 """)
 
 
-def borough_monthly_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def borough_monthly_revenue_rollup(spark: SparkSession, data_dir: str, fact_dir: str | None = None) -> DataFrame:
     """Revenue with subtotals per service, borough and month; service and month; month."""
-    return r.borough_monthly_revenue_rollup(fact_from_raw(spark, data_dir))
+    return r.borough_monthly_revenue_rollup(fact_rows(spark, data_dir, fact_dir))
 
 
 BOROUGH_MONTHLY_REVENUE_ROLLUP_SQL = with_fact("""
@@ -52,9 +52,9 @@ SELECT 1, NULL, NULL, month, count(*), sum(total_amount) FROM f GROUP BY month
 """)
 
 
-def zone_revenue_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_revenue_yoy(spark: SparkSession, data_dir: str, fact_dir: str | None = None) -> DataFrame:
     """2020 against 2019 revenue per pickup zone, service and calendar month."""
-    return r.zone_revenue_yoy(_mart(spark, data_dir))
+    return r.zone_revenue_yoy(_mart(spark, data_dir, fact_dir))
 
 
 ZONE_REVENUE_YOY_SQL = with_mart("""
@@ -69,9 +69,9 @@ FROM mart WHERE year(revenue_month) IN (2019, 2020) GROUP BY 1, 2, 3
 """)
 
 
-def top_revenue_zones_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_revenue_zones_monthly(spark: SparkSession, data_dir: str, fact_dir: str | None = None) -> DataFrame:
     """The five pickup zones with most revenue in each service and month."""
-    return r.top_revenue_zones_monthly(_mart(spark, data_dir))
+    return r.top_revenue_zones_monthly(_mart(spark, data_dir, fact_dir))
 
 
 TOP_REVENUE_ZONES_MONTHLY_SQL = with_mart("""
@@ -85,9 +85,9 @@ FROM ranked WHERE rn <= 5
 """)
 
 
-def congestion_surcharge_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def congestion_surcharge_monthly(spark: SparkSession, data_dir: str, fact_dir: str | None = None) -> DataFrame:
     """Congestion surcharge per service and pickup month, with trips charged."""
-    return r.congestion_surcharge_monthly(fact_from_raw(spark, data_dir))
+    return r.congestion_surcharge_monthly(fact_rows(spark, data_dir, fact_dir))
 
 
 CONGESTION_SURCHARGE_MONTHLY_SQL = with_fact("""
@@ -99,9 +99,9 @@ FROM fact GROUP BY 1, 2
 """)
 
 
-def zone_rank_in_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_rank_in_borough(spark: SparkSession, data_dir: str, fact_dir: str | None = None) -> DataFrame:
     """Dense rank of pickup zones within their borough by monthly trips, with share."""
-    return r.zone_rank_in_borough(fact_from_raw(spark, data_dir))
+    return r.zone_rank_in_borough(fact_rows(spark, data_dir, fact_dir))
 
 
 ZONE_RANK_IN_BOROUGH_SQL = with_fact("""
@@ -115,9 +115,9 @@ FROM a
 """)
 
 
-def rolling_7day_zone_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_7day_zone_trips(spark: SparkSession, data_dir: str, fact_dir: str | None = None) -> DataFrame:
     """Daily pickups per zone over 2019-2020 with a trailing seven-day total."""
-    return r.rolling_7day_zone_trips(fact_from_raw(spark, data_dir))
+    return r.rolling_7day_zone_trips(fact_rows(spark, data_dir, fact_dir))
 
 
 ROLLING_7DAY_ZONE_TRIPS_SQL = with_fact("""
@@ -136,9 +136,9 @@ FROM full_
 """)
 
 
-def daily_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_trip_counts(spark: SparkSession, data_dir: str, fact_dir: str | None = None) -> DataFrame:
     """Trips, passengers and revenue per service and pickup day."""
-    return r.daily_trip_counts(fact_from_raw(spark, data_dir))
+    return r.daily_trip_counts(fact_rows(spark, data_dir, fact_dir))
 
 
 DAILY_TRIP_COUNTS_SQL = with_fact("""
@@ -148,9 +148,9 @@ FROM fact GROUP BY 1, 2
 """)
 
 
-def hourly_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_demand_profile(spark: SparkSession, data_dir: str, fact_dir: str | None = None) -> DataFrame:
     """Trips and mean distance per service, weekday and hour of pickup."""
-    return r.hourly_demand_profile(fact_from_raw(spark, data_dir))
+    return r.hourly_demand_profile(fact_rows(spark, data_dir, fact_dir))
 
 
 HOURLY_DEMAND_PROFILE_SQL = with_fact(f"""
@@ -161,9 +161,9 @@ FROM fact WHERE pickup_datetime IS NOT NULL GROUP BY 1, 2, 3
 """)
 
 
-def borough_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def borough_flow_matrix(spark: SparkSession, data_dir: str, fact_dir: str | None = None) -> DataFrame:
     """Trips, revenue and mean distance between pickup and dropoff boroughs."""
-    return r.borough_flow_matrix(fact_from_raw(spark, data_dir))
+    return r.borough_flow_matrix(fact_rows(spark, data_dir, fact_dir))
 
 
 BOROUGH_FLOW_MATRIX_SQL = with_fact(f"""
@@ -173,9 +173,9 @@ FROM fact GROUP BY 1, 2, 3
 """)
 
 
-def payment_mix_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_mix_monthly(spark: SparkSession, data_dir: str, fact_dir: str | None = None) -> DataFrame:
     """Share of trips by payment kind per service and pickup month."""
-    return r.payment_mix_monthly(fact_from_raw(spark, data_dir))
+    return r.payment_mix_monthly(fact_rows(spark, data_dir, fact_dir))
 
 
 PAYMENT_MIX_MONTHLY_SQL = with_fact("""
@@ -185,9 +185,9 @@ SELECT *, CAST(trips AS DOUBLE) / sum(trips) OVER (PARTITION BY service_type, mo
 """)
 
 
-def tip_rate_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+def tip_rate_by_payment(spark: SparkSession, data_dir: str, fact_dir: str | None = None) -> DataFrame:
     """Tip as a fraction of fare per service and payment kind, positive fares only."""
-    return r.tip_rate_by_payment(fact_from_raw(spark, data_dir))
+    return r.tip_rate_by_payment(fact_rows(spark, data_dir, fact_dir))
 
 
 TIP_RATE_BY_PAYMENT_SQL = with_fact("""
@@ -198,9 +198,9 @@ FROM fact WHERE fare_amount > 0 GROUP BY 1, 2
 """)
 
 
-def trip_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_duration_stats(spark: SparkSession, data_dir: str, fact_dir: str | None = None) -> DataFrame:
     """Mean duration and impossible-duration counts per service and pickup month."""
-    return r.trip_duration_stats(fact_from_raw(spark, data_dir))
+    return r.trip_duration_stats(fact_rows(spark, data_dir, fact_dir))
 
 
 TRIP_DURATION_STATS_SQL = with_fact("""
@@ -214,9 +214,9 @@ FROM d GROUP BY 1, 2
 """)
 
 
-def vendor_monthly_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def vendor_monthly_share(spark: SparkSession, data_dir: str, fact_dir: str | None = None) -> DataFrame:
     """Trips and market share of each vendor per service and pickup month."""
-    return r.vendor_monthly_share(fact_from_raw(spark, data_dir))
+    return r.vendor_monthly_share(fact_rows(spark, data_dir, fact_dir))
 
 
 VENDOR_MONTHLY_SHARE_SQL = with_fact("""
@@ -226,9 +226,9 @@ SELECT *, CAST(trips AS DOUBLE) / sum(trips) OVER (PARTITION BY service_type, mo
 """)
 
 
-def ratecode_distance_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def ratecode_distance_profile(spark: SparkSession, data_dir: str, fact_dir: str | None = None) -> DataFrame:
     """Trips, mean distance and mean fare per service and rate code."""
-    return r.ratecode_distance_profile(fact_from_raw(spark, data_dir))
+    return r.ratecode_distance_profile(fact_rows(spark, data_dir, fact_dir))
 
 
 RATECODE_DISTANCE_PROFILE_SQL = with_fact(f"""
@@ -238,9 +238,9 @@ FROM fact GROUP BY 1, 2
 """)
 
 
-def airport_trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def airport_trip_summary(spark: SparkSession, data_dir: str, fact_dir: str | None = None) -> DataFrame:
     """Monthly trips and revenue to and from airport zones per service."""
-    return r.airport_trip_summary(fact_from_raw(spark, data_dir), dim_zones(read_zones(spark, data_dir)))
+    return r.airport_trip_summary(fact_rows(spark, data_dir, fact_dir), dim_zones(read_zones(spark, data_dir)))
 
 
 AIRPORT_TRIP_SUMMARY_SQL = with_fact("""
@@ -254,9 +254,9 @@ SELECT service_type, month, direction, count(*) AS trips, sum(total_amount) AS r
 """)
 
 
-def passenger_count_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def passenger_count_distribution(spark: SparkSession, data_dir: str, fact_dir: str | None = None) -> DataFrame:
     """Distribution of driver-entered passenger counts per service."""
-    return r.passenger_count_distribution(fact_from_raw(spark, data_dir))
+    return r.passenger_count_distribution(fact_rows(spark, data_dir, fact_dir))
 
 
 PASSENGER_COUNT_DISTRIBUTION_SQL = with_fact("""
@@ -265,9 +265,9 @@ SELECT *, CAST(trips AS DOUBLE) / sum(trips) OVER (PARTITION BY service_type) AS
 """)
 
 
-def zone_pair_revenue_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_pair_revenue_monthly(spark: SparkSession, data_dir: str, fact_dir: str | None = None) -> DataFrame:
     """Monthly trips and revenue per pickup-dropoff zone pair, for sizing flows."""
-    return r.zone_pair_revenue_monthly(fact_from_raw(spark, data_dir))
+    return r.zone_pair_revenue_monthly(fact_rows(spark, data_dir, fact_dir))
 
 
 ZONE_PAIR_REVENUE_MONTHLY_SQL = with_fact(f"""

@@ -11,6 +11,8 @@ committed at job end.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,38 +77,44 @@ def consolidate(raw: DataFrame, service: Service, out_dir: str) -> DataFrame:
     """
     mine = raw.where(F.col("source_file").startswith(f"{service.name}_tripdata_"))
     path = f"{out_dir.rstrip('/')}/{service.name}"
-    mine.hint("rebalance", "source_file").write.mode("overwrite").parquet(path)
+    mine.write.mode("overwrite").parquet(path)
     return raw.sparkSession.read.parquet(path)
 
 
-def list_files(spark: SparkSession, root: str, glob: str = "*.parquet") -> list[str]:
-    """Data files under ``root`` (recursively) matching ``glob``; names only, no contents."""
+MONTHLY = r"[A-Za-z]+_tripdata_\d{4}-\d{2}\.parquet"
+
+
+def monthly_files(spark: SparkSession, root: str) -> dict[str, str]:
+    """The monthly files under ``root``, in any sub-folder, each with one of its data files.
+
+    A monthly file is a Parquet file, or a folder of them, named ``<service>_tripdata_YYYY-MM.parquet``.
+    Only names are read, and the driver gets one row a month however many data files there are.
+    """
     listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-                    .option("pathGlobFilter", glob).load(root).select("path"))
-    return sorted(r.path for r in listing.collect())
+                    .option("pathGlobFilter", "*.parquet").load(root).select("path"))
+    monthly = F.regexp_extract("path", f"^(.*/{MONTHLY})(/|$)", 1)
+    found = listing.groupBy(monthly.alias("file")).agg(F.min("path").alias("sample")).where("file != ''")
+    return {r.file: r.sample for r in found.collect()}
 
 
-def read_drifted(spark: SparkSession, root: str, schema: T.StructType, glob: str = "*.parquet") -> DataFrame:
+def read_drifted(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """Read monthly files whose physical schemas differ into one declared schema.
 
-    Files are grouped by physical schema (read from footers only); each group
-    is read on its own, its file name recorded, conformed to ``schema`` and the
-    groups are unioned by name.  Nothing is skipped: every matching file under
-    ``root``, in any sub-folder, belongs to exactly one group.
+    One footer a monthly file is read, several at a time, and months of equal schemas are read
+    together.  Each row's monthly file name is recorded in ``source_file``, and the groups are conformed
+    to ``schema`` and unioned by name.  Nothing is skipped: every monthly file under ``root`` belongs to
+    exactly one group.
     """
-    groups: dict[str, list[str]] = {}
-    for path in list_files(spark, root, glob):
-        key = spark.read.parquet(path).schema.json()
-        groups.setdefault(key, []).append(path)
+    files = monthly_files(spark, root)
+    if not files:
+        raise FileNotFoundError(f"no monthly trip files under {root}")
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        schemas = pool.map(lambda sample: spark.read.parquet(sample).schema.json(), files.values())
+        groups: dict[str, list[str]] = {}
+        for path, key in zip(files, schemas):
+            groups.setdefault(key, []).append(path)
     parts = []
     for paths in groups.values():
-        df = spark.read.parquet(*paths)
-        monthly = F.regexp_extract(F.col("_metadata.file_path"), r"([A-Za-z]+_tripdata_\d{4}-\d{2}\.parquet)", 1)
-        df = df.withColumn("source_file", monthly)
-        parts.append(conform(df, schema, keep=["source_file"]))
-    if not parts:
-        raise FileNotFoundError(f"no files matching {glob} under {root}")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        name = F.regexp_extract(F.col("_metadata.file_path"), f"({MONTHLY})", 1)
+        parts.append(conform(spark.read.parquet(*paths).withColumn("source_file", name), schema, keep=["source_file"]))
+    return reduce(DataFrame.unionByName, parts)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripmart.functions.timefuncs import pickup_date
+from tripmart.functions.timefuncs import month_start, pickup_date
+from tripmart.schemas import FACT_COLUMNS
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
@@ -35,5 +37,26 @@ def partitioned_load(df: DataFrame, pickup_column: str, path: str) -> DataFrame:
     return publish_table(clustered, path, ["pickup_date"])
 
 
+def publish_fact(fact: DataFrame, path: str) -> DataFrame:
+    """Replace the stored fact, partitioned by service and pickup month, and return its rows."""
+    keys = ["service_type", "pickup_month"]
+    rows = fact.withColumn("pickup_month", month_start("pickup_datetime"))
+    publish_table(rows.hint("rebalance", *keys), path, keys)
+    return read_fact(fact.sparkSession, path)
+
+
+def read_fact(spark: SparkSession, path: str, first: str | None = None, last: str | None = None) -> DataFrame:
+    """The stored fact, or its trips picked up in the months from ``first`` to ``last`` ('YYYY-MM').
+
+    Only the partitions of these months are read.
+    """
+    rows = spark.read.parquet(path)
+    if first:
+        rows = rows.where(F.col("pickup_month") >= F.lit(f"{first}-01").cast("date"))
+    if last:
+        rows = rows.where(F.col("pickup_month") <= F.lit(f"{last}-01").cast("date"))
+    return rows.select(*FACT_COLUMNS)
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)

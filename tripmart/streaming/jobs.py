@@ -21,6 +21,9 @@ from tripmart.schemas import MONEY, Service
 from tripmart.sources.tables import conform
 
 
+FILES_A_DAY = 4  # files that one batch may add to a day
+
+
 def _trigger(writer, once: bool):
     return writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")
 
@@ -31,9 +34,11 @@ def start_trip_ingest(stream: DataFrame, service: Service, table_dir: str, check
 
     The file sink records committed files in its own log and the source
     offsets are checkpointed, so each row is stored exactly once across
-    restarts; readers of the table see only committed files.
+    restarts; readers of the table see only committed files.  A day's rows of
+    one batch go to at most ``FILES_A_DAY`` tasks, so small files don't pile up.
     """
     rows = conform(stream, service.schema).withColumn("pickup_date", pickup_date(service.pickup))
+    rows = rows.repartition("pickup_date", F.pmod(F.hash(service.pickup, service.dropoff), F.lit(FILES_A_DAY)))
     writer = (rows.writeStream.format("parquet").outputMode("append")
                   .option("checkpointLocation", checkpoint_dir).partitionBy("pickup_date"))
     return _trigger(writer, once).start(table_dir)
