@@ -1,8 +1,8 @@
 """From raw documents to token ids for training, in stages that are stored one after another.
 
 Each stage takes the session, the documents that the stage before it kept and the folder of the tables.
-Documents that fail the quality rules go, then lines that many documents share, then all but one of each
-group of near copies.  What is left is mixed to target weights by source and encoded.
+Documents that fail the quality rules go, then lines that many documents share, except where they come first,
+then all but one of each group of near copies.  What is left is mixed to target weights by source and encoded.
 """
 
 from __future__ import annotations
@@ -22,8 +22,8 @@ def pass_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the lines that ten or more of them hold."""
-    found = lines.drop_shared_lines(docs, min_docs=10).select("doc_id", "text", "row.*")
+    """All documents; a line that ten or more of them hold stays only in the first, so one of many equal texts is left whole."""
+    found = lines.drop_shared_lines(docs, min_docs=10, keep_first=True).select("doc_id", "text", "row.*")
     return found.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

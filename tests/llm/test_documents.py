@@ -9,6 +9,7 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from tripmart.llm import fmindex, lines, mixing, neardup, pieces, quality, radix
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -55,6 +56,16 @@ def test_shared_lines_go(docs, rows):
     assert sum(want[k][2] > 0 and n == 0 for k, n in first.items()) == 1
 
 
+def test_one_of_many_equal_texts_reaches_the_encoder(spark):
+    rng = random.Random(2)
+    say = lambda: "\n".join(" ".join(str(rng.randrange(10 ** 6)) for _ in range(30)) for _ in range(4))
+    often, others = say(), [say() for _ in range(5)]
+    docs = spark.createDataFrame([(k, text, "en", "s", len(text)) for k, text in enumerate([*others, *[often] * 12])], SCHEMA)
+    for _, stage in corpus_pipeline.STAGES[1:-1]:
+        docs = stage(spark, docs, "")
+    assert sorted(r["text"] for r in docs.collect()) == sorted([often, *others])
+
+
 @pytest.mark.parametrize("kind", ["bytes", "words"])
 def test_repeated_passages_go(docs, rows, kind):
     units = {r[0]: (r[1] or "").encode() if kind == "bytes" else WORD.findall(r[1] or "") for r in rows}
