@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tripmart.llm import fmindex, lines, mixing, neardup, pieces, quality, radix
@@ -117,6 +118,26 @@ def test_mix_comes_near_its_targets(docs):
         assert target[source] <= 3 * size[source] + 1e-6
 
 
+def test_small_sources_in_a_large_mix_get_their_targets(spark):
+    text = F.when(F.col("id") < 60, F.repeat(F.lit("large "), 200000)).otherwise(F.repeat(F.lit("small "), 10))
+    docs = spark.range(80).select(F.col("id").alias("doc_id"), text.alias("text"), F.greatest("id", F.lit(59)).cast("string").alias("source"))
+    got = mixing.mixed_words(docs, ["doc_id"]).groupBy("source").agg(F.sum("taken").alias("taken"), F.first("target").alias("target")).collect()
+    assert len(got) == 21
+    assert all(abs(r["taken"] - r["target"]) <= 0.5 for r in got)
+
+
+def test_stretches_of_the_mix_have_each_source_s_share(spark):
+    docs = spark.range(300).select(F.struct("id").alias("row"), (F.col("id") % 7 % 3).cast("string").alias("source"),
+                                   (F.col("id") * 37 % 900).alias("size"), F.xxhash64("id").alias("shuffled"))
+    rows = mixing.schedule_mix(docs).collect()
+    for source in "012":
+        mine = [r for r in rows if r["source"] == source]
+        for end in (0.1, 0.35, 0.8, 1.0):
+            taken = sum(p["taken"] for r in mine for p in r["pieces"] if p["at"] < end)
+            assert abs(taken - end * mine[0]["target"]) <= mixing.BLOCK
+    assert all(0 <= p["start"] < p["start"] + p["taken"] <= r["size"] for r in rows for p in r["pieces"])
+
+
 def test_counts_of_the_quality_rules(docs, rows):
     def count(text):
         words, seen, dup = WORD.findall(text), set(), 0

@@ -1,9 +1,10 @@
 """Mixing of sources to target weights by a low-discrepancy schedule of equal-token blocks.
 
-Each source's documents lie behind one another in a fixed random order, cut into blocks of equal words.  The
-mix is a row of slots.  Slot ``i`` belongs to the source in whose share of the cumulative weights the point
-``frac(i * golden ratio)`` falls, so every stretch of the mix comes near the weights.  A source's slots take
-its blocks in turn.  Running sums over buckets keep a large source out of a single task.
+Each source's documents lie behind one another in a fixed random order, as often as its target needs.  That
+row is cut off at the target and then into blocks of equal words.  The blocks stand at equal distances over the whole
+mix, from a start that multiples of the golden ratio give, so every stretch of the mix has each source's share to
+within a block.  Blocks don't grow with the corpus, and a small source has blocks of its own.  Running sums over buckets
+keep a large source out of a single task.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from tripmart.session import fresh_work_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
-SLOTS = 1 << 18  # how finely the mix is divided, whatever its size
+BLOCK = 1024  # words of a block at most, whatever the size of the mix
 MOST = 3  # no document is taken more often
 GOLDEN = 2654435769  # 2**32 divided by the golden ratio
 BUCKETS = 1024
@@ -60,54 +61,49 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     return sizes.withColumn("target", target).select("place", "source", "source_size", "target")
 
 
-def schedule_mix(docs: DataFrame, slots: int = SLOTS) -> tuple[DataFrame, DataFrame]:
-    """The mix as pieces of documents in slots, and the documents with sizes and targets.
+def schedule_mix(docs: DataFrame, block: int = BLOCK) -> DataFrame:
+    """The documents with sizes, targets and the pieces of them that the mix takes.
 
     ``docs`` has ``source``, ``size`` (words), ``shuffled`` (a random number that depends on the document alone) and
-    ``row`` (a struct of what the caller wants back).  The first frame has ``slot``, ``doc``, ``start`` and
-    ``taken``: the slot holds ``taken`` words of document ``doc`` from word ``start`` on.  The second has ``doc``,
-    ``row``, ``size``, ``source``, ``source_size`` and ``target``.  Both come from one stored table, so ``doc`` means the same
-    in both.  The same rows give the same mix.
+    ``row`` (a struct of what the caller wants back).  Returns ``row``, ``size``, ``source``, ``source_size``, ``target``, ``place``
+    (the source's number) and ``pieces``, an array of structs: ``taken`` words from word ``start`` on lie at the point ``at``
+    of the mix, which goes from 0 to 1.  Blocks at the same point are in order of ``place``.  A source's pieces have as
+    many words as its target, rounded.  The same rows give the same mix.
     """
     spark = docs.sparkSession
     placed = running_total(docs, ["source"], F.shiftrightunsigned("shuffled", 54), [F.col("shuffled"), F.col("size")], F.col("size"), "start")
     path = fresh_work_dir(spark, "mixing")
-    placed.withColumn("doc", F.monotonically_increasing_id()).drop("shuffled").write.parquet(path)
+    placed.drop("shuffled").write.parquet(path)
     placed = spark.read.parquet(path)
 
     sources = source_targets(placed.groupBy("source").agg(F.sum("size").alias("source_size")))
-    everything, before = Window.partitionBy(), Window.orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-    words = F.greatest(F.sum("source_size").over(everything), F.lit(1))
-    block = F.ceil(words / slots)
-    sources = (sources.withColumn("block", block).withColumn("slots", F.ceil(words / block))
-               .withColumn("low", F.coalesce(F.sum("target").over(before), F.lit(0.0)) / words)
-               .withColumn("blocks", F.greatest(F.ceil(F.col("source_size") / block), F.lit(1))))
+    sources = (sources.withColumn("words", F.round("target").cast("long"))
+               .withColumn("blocks", F.greatest(F.ceil(F.col("words") / block), F.lit(1)))
+               .withColumn("block", F.greatest(F.ceil(F.col("words") / F.col("blocks")), F.lit(1)))
+               .withColumn("offset", F.expr(f"(place * {GOLDEN}) & 4294967295") / float(1 << 32)))
     path = fresh_work_dir(spark, "mixing")
     sources.write.parquet(path)
-    sources = spark.read.parquet(path)
-
-    # Slots and the lower ends of the sources' shares in one line: the last end before a slot names its source.
-    ends = sources.filter("source_size > 0").select(F.col("low").alias("point"), F.lit(-1).cast("long").alias("slot"), F.struct("place", "blocks", "slots").alias("owner"))
-    line = spark.range(slots).select((F.expr(f"(id * {GOLDEN}) & 4294967295") / float(1 << 32)).alias("point"),
-                                     F.col("id").alias("slot"), F.lit(None).cast(ends.schema["owner"].dataType).alias("owner"))
-    last = Window.orderBy("point", "slot").rowsBetween(Window.unboundedPreceding, 0)
-    line = (ends.union(line).withColumn("owner", F.last("owner", ignorenulls=True).over(last)).select("slot", "owner.*")
-            .filter((F.col("slot") >= 0) & (F.col("slot") < F.col("slots"))))
-    line = running_total(line, ["place"], F.floor(F.col("slot") * 256 / slots), [F.col("slot")], F.lit(1), "turn")
-    line = line.filter(F.col("turn") < MOST * F.col("blocks")).select("slot", "place", (F.col("turn") % F.col("blocks")).alias("at"))
-
-    known = placed.join(sources.select(F.col("source").alias("s"), "place", "source_size", "target", "block"), F.col("source").eqNullSafe(F.col("s"))).drop("s")
-    end = F.col("start") + F.col("size")
-    parts = known.filter("size > 0").select(
-        "doc", "place", "start", end.alias("end"), "block",
-        F.explode(F.sequence(F.floor(F.col("start") / F.col("block")), F.floor((end - 1) / F.col("block")))).alias("at"))
-    first = F.greatest(F.col("start"), F.col("at") * F.col("block"))
-    parts = parts.select("doc", "place", "at", (first - F.col("start")).alias("start"),
-                         (F.least(F.col("end"), (F.col("at") + 1) * F.col("block")) - first).alias("taken"))
-    return line.join(parts, ["place", "at"]).select("slot", "doc", "start", "taken"), known.select("doc", "row", "size", "source", "source_size", "target")
-
-
-def mixed_words(docs: DataFrame, keep: list[str], slots: int = SLOTS) -> DataFrame:
+    sources = spark.read.parquet(path).withColumnRenamed("source", "of")
+    known = placed.join(sources, F.col("source").eqNullSafe(F.col("of")))
+
+    def pieces(turn):
+        """Pieces of a document, by block, from one turn through its source."""
+        begin = turn * F.col("source_size") + F.col("start")
+        end = F.least(begin + F.col("size"), F.col("words"))
+
+        def piece(number):
+            first = F.greatest(begin, number * F.col("block"))
+            return F.struct(((number + F.col("offset")) / F.col("blocks")).alias("at"), (first - begin).alias("start"),
+                            (F.least(end, (number + 1) * F.col("block")) - first).alias("taken"))
+
+        numbers = F.sequence(F.floor(begin / F.col("block")), F.floor((end - 1) / F.col("block")))
+        return F.transform(F.when(end > begin, numbers).otherwise(F.array().cast("array<bigint>")), piece)
+
+    turns = F.array(*(F.lit(turn).cast("long") for turn in range(MOST)))
+    return known.select("row", "size", "source", "source_size", "target", "place", F.flatten(F.transform(turns, pieces)).alias("pieces"))
+
+
+def mixed_words(docs: DataFrame, keep: list[str]) -> DataFrame:
     """How many words of each document the mix takes.
 
     ``docs`` has ``doc_id``, ``text`` and ``source``.  Returns ``row`` (a struct of the columns in ``keep``), ``size``,
@@ -118,6 +114,5 @@ def mixed_words(docs: DataFrame, keep: list[str], slots: int = SLOTS) -> DataFra
     docs = docs.select(F.struct(*(F.col(f"`{c}`") for c in keep)).alias("row"), "source",
                        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
                        F.xxhash64("doc_id", "text").alias("shuffled"))
-    mix, known = schedule_mix(docs, slots)
-    taken = mix.groupBy("doc").agg(F.sum("taken").alias("taken"))
-    return known.join(taken, "doc", "left").withColumn("taken", F.coalesce("taken", F.lit(0)).cast("long")).drop("doc")
+    taken = F.aggregate("pieces", F.lit(0).cast("long"), lambda total, piece: total + piece["taken"])
+    return schedule_mix(docs).withColumn("taken", taken).drop("place", "pieces")
