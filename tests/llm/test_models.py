@@ -63,6 +63,13 @@ def test_language_model_beats_word_counts(spark):
     assert sum(r["score"] for r in held_out) > 0.97 * sum(r["base_score"] for r in held_out)
 
 
+def test_language_model_learns_from_documents_outside_its_first_sample(spark):
+    docs = spark.createDataFrame(list(enumerate(made_texts(3000))), "doc_id long, text string").repartition(4)
+    scored = language.score_documents(docs, F.col("doc_id") % 5 == 0, sample_docs=20).filter("held_out")
+    score, base = scored.agg(F.sum("score"), F.sum("base_score")).first()
+    assert score > 0.96 * base
+
+
 def test_toxic_texts_are_found(spark):
     texts = made_texts(800, bad=["zorgface", "quimbler", "vexnut"])  # made-up insults
     docs = spark.createDataFrame([*enumerate(texts), (800, None), (801, "")], "doc_id long, text string")

@@ -2,14 +2,15 @@
 
 Words are counted over all training documents.  The most frequent ones are symbols of the model, in classes
 of like frequency; all other words are in classes by their last two bytes.  The model gives a class, then a
-frequent word within it; a rare word's share of its class follows from the counts.  The weights are trained on
-a bounded sample of the training documents; all counts, and so what a score says of each word, come from all
-of them.
+frequent word within it; a rare word's share of its class follows from the counts.  The weights start from a
+fit to a sample and are then trained on all training documents: tasks go on from the same weights, each with its
+own documents, and the average of what they reach is where the next round starts.
 """
 
 from __future__ import annotations
 
 import heapq
+from copy import copy
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +27,12 @@ FREQUENT, CLASS = 2048, 32
 ENDINGS = 32
 SIZE = 32
 START = FREQUENT + ENDINGS
-SAMPLE_DOCS = 3000  # training documents, or about as many, that the weights are fitted to
+SAMPLE_DOCS = 3000  # training documents, or about as many, that the weights start from
 LANES, STRETCH = 128, 20
 STRETCHES, PASSES = 600, 10  # a small sample is gone through again until one of these is reached
+ROUNDS, RATE = 4, 0.004  # each training document is in one round
+WIDE, LONG = 1024, 200  # lanes at most, and tokens of a lane at least, when all documents are trained on
+SLICES = 16
 
 
 def tokens(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -112,18 +116,24 @@ class Language:
                     errors[rows] -= slope @ w["choice"][g].T
         return out, errors
 
-    def train(self, symbol: np.ndarray, first: np.ndarray) -> None:
-        """Truncated backpropagation: states go on from stretch to stretch, gradients don't."""
+    def train(self, symbol: np.ndarray, first: np.ndarray, adam: Adam | None = None) -> None:
+        """Truncated backpropagation: states go on from stretch to stretch, gradients don't.
+
+        With ``adam``, the tokens are gone through once, by its steps.
+        """
         fresh = np.zeros(len(symbol), bool)
         fresh[first[:-1]] = True
         before = np.where(fresh, START, np.roll(symbol, 1))
-        steps = max(1, len(symbol) // LANES)
-        if len(symbol) < LANES:
-            return
-        before, symbol, fresh = (x[:steps * LANES].reshape(LANES, steps).T for x in (before, symbol, fresh))
-        state, adam = np.zeros((LANES, SIZE), np.float32), Adam(self.weights, 0.01)
+        lanes = min(WIDE if adam else LANES, max(1, len(symbol) // (LONG if adam else 1)))
+        steps = -(-len(symbol) // lanes)
+        # The last lane is filled up from the first tokens, so none is left out.
+        before, symbol, fresh = (np.resize(x, steps * lanes).reshape(lanes, steps).T for x in (before, symbol, fresh))
+        state = np.zeros((lanes, SIZE), np.float32)
         starts = list(range(0, steps, STRETCH))
-        starts *= min(PASSES, -(-STRETCHES // len(starts)))
+        once = adam is not None
+        if not once:
+            adam = Adam(self.weights, 0.01)
+            starts *= min(PASSES, -(-STRETCHES // len(starts)))
         for number, t in enumerate(starts):
             part = slice(t, t + STRETCH)
             state = state if t else np.zeros_like(state)
@@ -135,7 +145,7 @@ class Language:
             grads["input"] = np.zeros_like(self.weights["input"])
             for k, column in enumerate(gates.reshape(-1, 3 * SIZE).T):
                 grads["input"][at, k] = np.bincount(which.ravel(), column)
-            adam.step(grads, share=1 - 0.9 * number / len(starts))
+            adam.step(grads, share=1 if once else 1 - 0.9 * number / len(starts))
             state = states[-1]
         self._measure()
 
@@ -179,6 +189,48 @@ class Language:
         return out
 
 
+def _average(batches):
+    """The mean of each slice of the tasks' weights, by their tokens."""
+    sums: dict[int, tuple[int, np.ndarray]] = {}
+    for batch in batches:
+        for part, seen, packed in zip(*(column.to_pylist() for column in batch.columns)):
+            count, total = sums.get(part, (0, 0.0))
+            sums[part] = count + seen, total + seen * np.frombuffer(packed, np.float32).astype(float)
+    if sums:
+        yield pa.RecordBatch.from_arrays([pa.array(sums, pa.int32()), pa.array([(x / n).astype(np.float32).tobytes() for n, x in sums.values()], pa.binary())],
+                                         ["slice", "weights"])
+
+
+def train_on_all(model: Language, training: DataFrame) -> None:
+    """Trains the model on all texts of ``training``, in tasks whose weights are averaged after each round."""
+    spark = training.sparkSession
+    for number in range(ROUNDS):
+        shared, rate = spark.sparkContext.broadcast(model), RATE * (1 - number / ROUNDS)
+
+        def learn(batches):
+            own = copy(shared.value)  # a worker's other tasks start from the same weights
+            own.weights = {name: w.copy() for name, w in own.weights.items()}
+            adam, seen = Adam(own.weights, rate), 0
+            for _, block in blocks(batches):
+                word, ending, first = tokens(block)
+                own.train(own.look_up(word, ending)[0], first, adam)
+                seen += len(word)
+            if seen:
+                parts = np.array_split(np.concatenate([w.ravel() for w in own.weights.values()]), SLICES)
+                yield pa.RecordBatch.from_arrays([pa.array(range(SLICES), pa.int32()), pa.array([seen] * SLICES), pa.array([x.tobytes() for x in parts], pa.binary())],
+                                                 ["slice", "tokens", "weights"])
+
+        turn = F.pmod(F.xxhash64("text", "doc_id"), F.lit(ROUNDS)) == number
+        found = (training.filter(turn).select("text").mapInArrow(learn, "slice int, tokens long, weights binary")
+                 .repartition(SLICES, "slice").mapInArrow(_average, "slice int, weights binary").collect())
+        if found:
+            flat, at = np.frombuffer(b"".join(bytes(r["weights"]) for r in sorted(found)), np.float32), 0
+            for name, w in model.weights.items():
+                model.weights[name] = flat[at:at + w.size].reshape(w.shape).copy()
+                at += w.size
+    model._measure()
+
+
 def score_documents(docs: DataFrame, held_out, sample_docs: int = SAMPLE_DOCS) -> DataFrame:
     """Log10 probabilities of whole texts, under a model learned from the other documents.
 
@@ -214,6 +266,7 @@ def score_documents(docs: DataFrame, held_out, sample_docs: int = SAMPLE_DOCS) -
     if sample:
         word, ending, first = tokens(pack(sorted(r["text"].encode() for r in sample)))
         model.train(model.look_up(word, ending)[0], first)
+        train_on_all(model, training)
     shared = spark.sparkContext.broadcast(model)
 
     def score(batches):
