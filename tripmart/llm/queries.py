@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm import fmindex, language, lines, mixing, neardup, pieces, pivots, quality, radix, toxicity
+from tripmart.llm import fmindex, language, lines, mixing, neardup, pieces, pivots, quality, radix, toxicity, variants, whitening
 
 
 def _table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
@@ -76,3 +76,23 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = _table(spark, data_dir, "documents", "doc_id", "text"), _table(spark, data_dir, "labels", "doc_id", "toxic")
     found = toxicity.score_toxicity(docs, labels, F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1)
     return found.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each word of the documents, with the form that it is a variant of.
+
+    One word in 97 loses a letter before it is counted, so that there are misspellings to find.
+    """
+    return variants.group_variants(_table(spark, data_dir, "documents", "doc_id", "text"), shortest=5, least=3, ratio=2, slip=97)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 32 strongest components of each embedding, whitened: a row for each embedding and component.
+
+    A ``deviation`` too large for a long is null here.
+    """
+    vectors = _table(spark, data_dir, "embeddings", "vec_id", "embedding")
+    found = whitening.whiten(vectors.select("vec_id", whitening.fixed_point("embedding", 64, 1_000_000).alias("x")), components=32)
+    both = F.posexplode(F.arrays_zip("whitened", "explained")).alias("component", "value")
+    found = found.select("vec_id", "n", F.expr("try_cast(deviation AS BIGINT)").alias("deviation"), "identity_error", both)
+    return found.select("vec_id", (F.col("component") + 1).alias("component"), "n", "deviation", "value.whitened", "value.explained", "identity_error")
