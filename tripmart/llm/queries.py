@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm import fmindex, language, lines, mixing, neardup, pieces, pivots, quality, radix, toxicity, variants, whitening
+from tripmart.llm import fmindex, language, lines, mixing, neardup, packing, pieces, pivots, quality, radix, toxicity, variants, whitening
 
 
 def _table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
@@ -96,3 +96,13 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     both = F.posexplode(F.arrays_zip("whitened", "explained")).alias("component", "value")
     found = found.select("vec_id", "n", F.expr("try_cast(deviation AS BIGINT)").alias("deviation"), "identity_error", both)
     return found.select("vec_id", (F.col("component") + 1).alias("component"), "n", "deviation", "value.whitened", "value.explained", "identity_error")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Where each piece of a document lies in training sequences of 2048 tokens.
+
+    Without a path, the tokenizer is ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names.
+    """
+    tokenizer_path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    found = packing.pack_documents(_table(spark, data_dir, "documents", "doc_id", "text"), tokenizer_path, length=2048, end=1)
+    return found.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
