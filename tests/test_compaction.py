@@ -10,6 +10,10 @@ import pytest
 from tripmart.operators import swap
 from tripmart.operators.compaction import compact_partitions, partition_files
 from tripmart.plans.compaction import compact_trip_tables
+from tripmart.schemas import FHV
+from tripmart.streaming import landing
+from tripmart.streaming.jobs import start_trip_ingest
+from tripmart.streaming.sources import trip_stream
 
 ROWS = [("2019-01-01", 1), ("2019-01-01", 1), ("2019-01-02", None), (None, 3), (None, None)]
 
@@ -68,3 +72,36 @@ def test_a_stop_loses_and_repeats_no_row(spark, tmp_path, monkeypatch):
     compact_partitions(spark, path, "pickup_date")
     assert stored(spark, path) == rows
     assert {r["files"] for r in partition_files(spark, path, "pickup_date").collect()} == {1}
+
+
+def test_ingest_and_compaction_take_turns(spark, tmp_path, monkeypatch):
+    table, checkpoint, files = (str(tmp_path / name) for name in ("trips", "checkpoint", "files"))
+    land = lambda day: spark.sql(f"SELECT 'B1' AS dispatching_base_num, TIMESTAMP_NTZ '2019-01-0{day} 10:00:00' AS pickup_datetime, 'x' AS source_file "
+                                 "UNION ALL SELECT 'B2', NULL, 'x'").write.mode("append").parquet(files)
+    ingest = lambda: start_trip_ingest(trip_stream(spark, files, FHV, 1), FHV, table, checkpoint).awaitTermination()
+    count = lambda: Counter(str(r["pickup_date"]) for r in spark.read.parquet(table).collect())
+    land(1)
+    land(1)
+    ingest()
+    compact_partitions(spark, table, "pickup_date")
+    assert count() == {"2019-01-01": 2, "None": 2}
+    land(2)
+    move = landing._move_files
+
+    def stop(*args):
+        move(*args)
+        raise RuntimeError("stopped after the files moved, before the batch was noted as done")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(landing, "_move_files", stop)
+        with pytest.raises(Exception, match="stopped"):
+            ingest()
+    ingest()
+    compact_partitions(spark, table, "pickup_date")
+    assert count() == {"2019-01-01": 2, "2019-01-02": 1, "None": 3}
+
+
+def test_tables_of_a_file_sink_are_refused(spark, tmp_path):
+    (tmp_path / "trips" / landing.SINK_LOG).mkdir(parents=True)
+    with pytest.raises(ValueError, match="file sink"):
+        compact_partitions(spark, str(tmp_path / "trips"), "pickup_date")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.operators.swap import FILE_NUMBER, finish_pending, replace_partitions
+from tripmart.streaming.landing import refuse_sink_log
 
 FILE_BYTES = 128 << 20
 
@@ -23,8 +24,9 @@ def compact_partitions(spark: SparkSession, table_dir: str, column: str, file_by
     Partitions that have no more files than they need are left alone, so a second run changes nothing.  A
     large partition's rows are dealt over its files by their place in the old ones, so repeated rows don't meet in
     one task.  After a stop, run this again before anything is appended: it finishes the replacement first, and
-    that would take out rows appended meanwhile.
+    that would take out rows appended meanwhile.  Tables with the log of a streaming file sink are refused.
     """
+    refuse_sink_log(spark, table_dir)
     finish_pending(spark, table_dir, [column])
     needed = F.greatest(F.ceil(F.col("bytes") / file_bytes), F.lit(1))
     crowded = (partition_files(spark, table_dir, column).withColumn("needed", needed).filter(F.col("files") > F.col("needed"))

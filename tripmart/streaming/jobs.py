@@ -19,6 +19,7 @@ from tripmart.functions.timefuncs import month_start, pickup_date
 from tripmart.operators.upsert import upsert_partitions
 from tripmart.schemas import MONEY, Service
 from tripmart.sources.tables import conform
+from tripmart.streaming.landing import landing_sink
 
 
 def _trigger(writer, once: bool):
@@ -29,14 +30,13 @@ def start_trip_ingest(stream: DataFrame, service: Service, table_dir: str, check
                       once: bool = True) -> StreamingQuery:
     """Append conformed rows to the service's table partitioned by pickup day.
 
-    The file sink records committed files in its own log and the source
-    offsets are checkpointed, so each row is stored exactly once across
-    restarts; readers of the table see only committed files.
+    Each batch's files move into the table once, also when a batch runs again after a stop (see ``landing``).  The table is an
+    ordinary folder of Parquet files: anything may read it, and compaction may merge its files between two runs.
     """
     rows = conform(stream, service.schema).withColumn("pickup_date", pickup_date(service.pickup))
-    writer = (rows.writeStream.format("parquet").outputMode("append")
-                  .option("checkpointLocation", checkpoint_dir).partitionBy("pickup_date"))
-    return _trigger(writer, once).start(table_dir)
+    writer = (rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint_dir)
+                  .foreachBatch(landing_sink(table_dir, f"{checkpoint_dir}/landed", ["pickup_date"])))
+    return _trigger(writer, once).start()
 
 
 def hour_start(c: str):
