@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.operators import travel
+from tripmart.operators.routes import fastest_routes, legs
+from tripmart.operators.waits import next_pickups
 from tripmart.operators.zones import dim_zones
 from tripmart.schemas import GREEN, YELLOW
 from tripmart.sources.tables import read_trips, read_zones
@@ -48,3 +50,23 @@ SELECT service, CAST(a AS DATE) AS pickup_date, CAST(sum(n) AS BIGINT) AS trips,
   arg_min(a, (-under_way, a)) AS peak_time
 FROM w GROUP BY 1, 2
 """
+
+
+def next_pickup_wait(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after each dropoff the next pickup follows in the same zone, to see where a free taxi finds its next passenger."""
+    trips = _trips(spark, data_dir).where("pickup_locationid IS NOT NULL AND dropoff_locationid IS NOT NULL")
+    return next_pickups(trips).withColumnsRenamed({"start": "pickup_datetime", "end": "dropoff_datetime"}).select(
+        "service", "vendorid", "pickup_datetime", "dropoff_datetime", "pickup_locationid", "dropoff_locationid", "next_pickup", "wait_minutes")
+
+
+NEXT_PICKUP_WAIT_SQL = _TRIPS_SQL + """
+, c AS (SELECT * FROM t WHERE pu IS NOT NULL AND dz IS NOT NULL), p AS (SELECT DISTINCT pu AS zone, a AS next_pickup FROM c)
+SELECT service, VendorID AS vendorid, a AS pickup_datetime, b AS dropoff_datetime, pu AS pickup_locationid, dz AS dropoff_locationid, next_pickup,
+  (epoch_us(next_pickup) - epoch_us(b)) / 60000000.0 AS wait_minutes
+FROM c ASOF LEFT JOIN p ON c.dz = p.zone AND p.next_pickup >= c.b
+"""
+
+
+def fastest_zone_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fastest way between every two zones, over others where that beats the direct trip, for dispatch and trip planning."""
+    return fastest_routes(legs(_trips(spark, data_dir), dim_zones(read_zones(spark, data_dir))))
