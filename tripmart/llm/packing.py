@@ -75,19 +75,21 @@ def best_fill(price: np.ndarray, size: np.ndarray, room: int) -> np.ndarray:
     return counts
 
 
-def first_patterns(need: np.ndarray, size: np.ndarray, room: int) -> np.ndarray:
-    """One pattern for each size: the largest that fit, used until one of its sizes is gone."""
-    left, patterns = need.copy(), np.zeros((len(size), len(size)), np.int64)
-    for column in patterns.T:
-        free = room
+def first_patterns(need: np.ndarray, size: np.ndarray, room: int) -> list[tuple[int, np.ndarray]]:
+    """One pattern for each size: the largest that fit, used until one of its sizes is gone, which comes with it."""
+    left, found = need.copy(), []
+    while left.any():
+        column, free = np.zeros(len(size), np.int64), room
         for k in np.flatnonzero(left)[::-1]:
             column[k] = free // size[k]
             free -= column[k] * size[k]
         used = np.flatnonzero(column)
         uses = left[used] / column[used]
+        gone = int(used[uses.argmin()])
         left[used] -= uses.min() * column[used]
-        left[used[uses.argmin()]] = 0
-    return patterns
+        left[gone] = 0
+        found.append((gone, column))
+    return found
 
 
 def choose_patterns(demand: np.ndarray, room: int) -> list[tuple[np.ndarray, int]]:
@@ -97,21 +99,30 @@ def choose_patterns(demand: np.ndarray, room: int) -> list[tuple[np.ndarray, int
         return []
     need = demand[size].astype(float)
     # Slightly different demands keep the program from going round in circles.
-    apart = need * (1 + 1e-7 * np.random.default_rng(0).random(len(size)))
-    patterns = first_patterns(apart, size, room)
-    inverse = np.linalg.inv(patterns)
+    apart = need * (1 + 1e-3 * np.random.default_rng(0).random(len(size)))
+    patterns, inverse = np.diag(room // size), np.diag(1 / (room // size))
+
+    def swap(out: int, column: np.ndarray) -> None:
+        change = inverse @ column
+        patterns[:, out] = column
+        inverse[out] /= change[out]
+        others = np.arange(len(size)) != out
+        inverse[others] -= np.outer(change[others], inverse[out])
+
+    for gone, column in reversed(first_patterns(apart, size, room)):  # each has only sizes that go with it or after it
+        swap(gone, column)
+    bound, totals = 0.0, []
     while True:
         price = inverse.sum(0)
         column = best_fill(price, size, room)
-        if price @ column <= 1 + NEAR:
+        # No plan needs fewer sequences than ``bound``.  What is closer than a sequence is lost in rounding.
+        totals.append(price @ apart)
+        bound = max(bound, totals[-1] / max(price @ column, 1))
+        little = max(1, NEAR * bound)
+        if totals[-1] - bound < little or len(totals) > len(size) and totals[-len(size)] - totals[-1] < little:
             break
         change, uses = inverse @ column, inverse @ apart
-        ratio = np.where(change > 1e-9, uses / np.where(change > 1e-9, change, 1), np.inf)
-        out = int(ratio.argmin())
-        patterns[:, out] = column
-        inverse[out] /= change[out]
-        others = np.arange(len(size)) != out
-        inverse[others] -= np.outer(change[others], inverse[out])
+        swap(int(np.where(change > 1e-9, uses / np.where(change > 1e-9, change, 1), np.inf).argmin()), column)
     uses = np.maximum(inverse @ need, 0)
     whole = np.floor(uses + 1e-6).astype(np.int64)
     left = demand[size] - patterns @ whole
@@ -159,7 +170,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = 2048, end
     """
     spark = docs.sparkSession
     with open(tokenizer_path, encoding="utf-8") as file:
-        definition = spark.sparkContext.broadcast(file.read())
+        text = file.read()
+    definition = spark.sparkContext.broadcast(text)
+    stored = "<u2" if max(ByteTokenizer(text).fast.max_token_value, end) < 1 << 16 else "<u4"
     width = -(-length // CLASSES)
 
     def encode(batches):
@@ -177,15 +190,17 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = 2048, end
                 same = np.flatnonzero(size == s)
                 rank[same] = seen[s] + np.arange(len(same))
                 seen[s] += len(same)
-            flat = np.concatenate(ids).astype("<u4").view(np.uint8)
+            flat = np.concatenate(ids).astype(stored)
+            before = seen.sum() - len(size)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(doc)), pa.array(start), binary(flat, np.append(0, np.cumsum(own)) * 4), pa.array(own),
-                 pa.array(tokens[doc]), pa.array(size), pa.array(np.full(len(doc), task)), pa.array(rank)],
-                ["doc_id", "start", "ids", "length", "doc_tokens", "size", "task", "rank"])
+                [batch.column("doc_id").take(pa.array(doc)), pa.array(start), binary(flat.view(np.uint8), np.append(0, np.cumsum(own)) * flat.itemsize),
+                 pa.array(own), pa.array(tokens[doc]), pa.array(size), pa.array(rank), pa.array(np.full(len(doc), task)), pa.array(before + np.arange(len(doc)))],
+                ["doc_id", "start", "ids", "length", "doc_tokens", "size", "rank", "task", "number"])
 
     path = fresh_work_dir(spark, "packing")
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    docs.mapInArrow(encode, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, start long, ids binary, length long, doc_tokens long, size long, task long, rank long").write.parquet(path)
+    columns = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, start long, ids binary, length long, doc_tokens long"
+    docs.mapInArrow(encode, f"{columns}, size long, rank long, task long, number long").write.parquet(path)
     pieces = spark.read.parquet(path)
 
     counts = pieces.groupBy("task", "size").agg(F.count("*").alias("n"))
@@ -196,8 +211,18 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = 2048, end
     places = spark.createDataFrame(plan, "size long, first long, last long, sequence long, per long")  # bounded by CLASSES, not by documents
     earlier = Window.partitionBy("size").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     before = counts.select("task", "size", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    placed = pieces.join(before, ["task", "size"]).withColumn("rank", F.col("rank") + F.col("before"))
+    # Places are found for the pieces' lengths alone, so that the ids are shuffled only once.
+    placed = pieces.select("task", "number", "size", "rank", "length").join(before, ["task", "size"]).withColumn("rank", F.col("rank") + F.col("before"))
     placed = placed.join(F.broadcast(places), "size").filter(F.col("rank").between(F.col("first"), F.col("last")))
     placed = placed.withColumn("sequence_id", F.col("sequence") + F.expr("(rank - first) div per"))
     ahead = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank").rowsBetween(Window.unboundedPreceding, -1)
-    return placed.select("doc_id", "start", "ids", "length", "doc_tokens", "sequence_id", F.coalesce(F.sum("length").over(ahead), F.lit(0)).alias("offset"))
+    placed = placed.select("task", "number", "sequence_id", F.coalesce(F.sum("length").over(ahead), F.lit(0)).alias("offset"))
+
+    def widen(batches):
+        for batch, block in blocks(batches, "ids"):
+            ids = block.data[:block.size].view(stored).astype("<u4")
+            offsets = block.offsets // np.dtype(stored).itemsize * 4
+            yield batch.set_column(batch.schema.get_field_index("ids"), "ids", binary(ids.view(np.uint8), offsets))
+
+    found = pieces.drop("size", "rank").join(placed, ["task", "number"]).drop("task", "number")
+    return found.mapInArrow(widen, f"{columns}, sequence_id long, offset long")
