@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tripmart.llm import language, pivots, toxicity
+from tripmart.llm import language, pivots, queries, toxicity
 
 
 @pytest.mark.parametrize("most", [4096, 64])
@@ -31,6 +31,26 @@ def test_close_embeddings_are_linked(spark, monkeypatch, most):
     assert all(got[k]["n_links"] == 0 and got[k]["kept"] for k in range(len(vectors), len(made)))
 
 
+def test_each_vector_length_has_links_of_its_own(spark, tmp_path):
+    rng = np.random.default_rng(4)
+    made = []
+    for size in (24, 8, 24, 3):
+        centres = np.eye(size) if size == 3 else rng.standard_normal((30, size)) * 3
+        made += [(100 + len(made) + k, v.tolist(), 1) for k, v in enumerate(np.concatenate([centres, centres * 2 + 1e-3, centres]))]
+    spark.createDataFrame(made, "vec_id long, embedding array<float>, label int").write.parquet(f"{tmp_path}/embeddings.parquet")
+    unit = {i: np.array(v, np.float32).astype(float) / np.linalg.norm(np.array(v, np.float32).astype(float)) for i, v, _ in made}
+    links = {i: {j for j in unit if j != i and len(unit[i]) == len(unit[j]) and unit[i] @ unit[j] >= 0.9} for i in unit}
+    group = {i: i for i in unit}
+    while any(group[j] < group[i] for i in unit for j in links[i]):
+        group = {i: min([group[i], *(group[j] for j in links[i])]) for i in unit}
+    got = {r["vec_id"]: (r["n_links"], r["component_id"], r["kept"]) for r in queries.near_embeddings(spark, str(tmp_path)).collect()}
+    assert got == {i: (len(links[i]), group[i], group[i] == i) for i in unit}
+
+
+def test_no_embeddings_have_no_links(spark):
+    assert pivots.link_embeddings(spark.createDataFrame([], "vec_id long, embedding array<float>")).collect() == []
+
+
 def made_texts(count: int, bad: list[str] | None = None) -> list[str]:
     """Sentences in one of two invented languages; with ``bad`` words in every fourth text."""
     rng = random.Random(9)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tripmart.llm.components import components, in_blocks, roots, thin_out
 from tripmart.session import fresh_work_dir
 
-PIVOTS = (64, 2048)  # at least and at most; between them, twice the square root of the vectors
+PIVOTS = 64  # at least; beyond that, twice the square root of the vectors
 NEAREST = 10
 SHARED = 2
 MOST = 4096  # vectors of a list that meet in a task
@@ -68,8 +68,9 @@ def link_embeddings(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     """For each vector, how many others are as close as ``cosine``, and the group that such links connect.
 
     ``vectors`` has ``vec_id`` and ``embedding``.  Returns ``vec_id``, ``n_links``, ``component_id`` (the smallest id that links
-    reach) and ``kept`` (whether it is the vector's own).  Vectors that are null, zero or of another length than
-    most, or hold a null or a number that isn't finite, have no links.  Equal vectors are compared once.  Rows with
+    reach) and ``kept`` (whether it is the vector's own).  Vectors that are null or zero, or hold
+    a null or a number that isn't finite, have no links.  Vectors of different lengths are never linked; each length has an index of its own.
+    Equal vectors are compared once.  Rows with
     equal ids are vectors of their own; a null id is never the smallest.  Links below ``cosine`` are never
     made; the index finds nearly all others (see the tests for its recall).
     """
@@ -77,23 +78,23 @@ def link_embeddings(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     value = F.col("embedding").cast("array<double>")
     fine = F.exists(value, lambda x: x != 0) & ~F.exists(value, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     vectors = vectors.select("vec_id", value.alias("vector"), F.coalesce(fine, F.lit(False)).alias("fine"))
-    sizes = vectors.filter("fine").groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    size, count = sizes or (0, 0)
-    vectors = vectors.withColumn("content", F.when(F.col("fine") & (F.size("vector") == size), F.xxhash64("vector")))
+    vectors = vectors.withColumn("content", F.when(F.col("fine"), F.xxhash64("vector")))
     path = fresh_work_dir(spark, "pivots")
     distinct = vectors.filter("content is not null").groupBy("content").agg(F.count("*").alias("copies"), F.first("vector").alias("vector"))
     distinct.write.parquet(path)
     distinct = spark.read.parquet(path)
-    most = min(max(PIVOTS[0], int(2 * count ** 0.5)), PIVOTS[1])
-    pivots = sorted(thin_out(distinct, F.col("content"), distinct.count(), most).select("vector").collect())
-    pivots = np.array([r[0] for r in pivots]).reshape(-1, max(size, 1))
-    pivots = pivots / np.linalg.norm(pivots, axis=1, keepdims=True)
 
-    listed = distinct.mapInArrow(_describe(pivots), "content long, copies long, vector array<double>, near array<int>")
-    listed = in_blocks(listed.withColumn("pivot", F.explode("near")), "pivot", "content", MOST)
     path = fresh_work_dir(spark, "pivots")
-    (listed.select("part", "block", "content", "copies", "vector", "near").groupBy("part")
-     .applyInArrow(_compare(cosine), "a long, b long, links long").write.parquet(path))
+    spark.createDataFrame([], "a long, b long, links long").write.parquet(path)
+    for size, count in distinct.groupBy(F.size("vector")).count().collect():  # one length as a rule
+        own = distinct.filter(F.size("vector") == size)
+        pivots = sorted(thin_out(own, F.col("content"), count, max(PIVOTS, int(2 * count ** 0.5))).select("vector").collect())
+        pivots = np.array([r[0] for r in pivots]).reshape(-1, size)
+        pivots = pivots / np.linalg.norm(pivots, axis=1, keepdims=True)
+        listed = own.mapInArrow(_describe(pivots), "content long, copies long, vector array<double>, near array<int>")
+        listed = in_blocks(listed.withColumn("pivot", F.explode("near")), "pivot", "content", MOST)
+        (listed.select("part", "block", "content", "copies", "vector", "near").groupBy("part")
+         .applyInArrow(_compare(cosine), "a long, b long, links long").write.mode("append").parquet(path))
     links = spark.read.parquet(path)
     counts = links.groupBy(F.col("a").alias("of")).agg(F.sum("links").alias("links"))
     groups = components(links.select("a", "b"))
