@@ -9,14 +9,14 @@ from tripmart.operators.joins import broadcast_if_small
 from tripmart.session import fresh_work_dir
 
 BITS = 10
-FEWEST, FILE_ROWS = 64, 2_000_000
+FEWEST, FILE_ROWS = 80, 2_000_000  # a pair of values with very many rows may leave a few of the files out
 
 
 def write_crossed(rows: DataFrame, a: str, b: str, path: str) -> DataFrame:
     """Store ``rows`` so that a filter on ``a`` or on ``b`` opens few files; returns them with the column ``file``, which numbers these.
 
     Values of both columns are placed by the share of rows before them.  The bits of both places, taken in turn, put pairs of values on a curve that
-    stays close in both directions.  The curve is cut into files of like size, at least FEWEST.  Only different pairs of values are put in order; the
+    stays close in both directions.  The curve is cut into about FEWEST files of like size, or more for a large table.  Only different pairs of values are put in order; the
     rows follow them.  A null comes first.
     """
     spark = rows.sparkSession
