@@ -18,6 +18,7 @@ from tripmart.functions.money import to_money
 from tripmart.functions.timefuncs import month_start, pickup_date
 from tripmart.operators.upsert import upsert_partitions
 from tripmart.schemas import MONEY, Service
+from tripmart.session import path_exists
 from tripmart.sources.tables import conform
 from tripmart.streaming.landing import landing_sink
 
@@ -81,20 +82,37 @@ def start_zone_hourly_counts(streams: Mapping[str, tuple[DataFrame, Service]], t
     return _trigger(writer, once).start()
 
 
+SPREAD = 64  # state keys that the trips without pickup time of a vendor are spread over
+
+
+def _first_undated(table_dir: str, sink):
+    """``sink`` behind a check that lets a vendor's key without pickup time through once; a batch holds few of them."""
+    def checked(batch: DataFrame, batch_id: int) -> None:
+        spark, undated = batch.sparkSession, F.col("pickup_datetime").isNull()
+        new = batch.where(undated).dropDuplicates(["tripid", "service"])
+        if path_exists(spark, table_dir):
+            known = spark.read.schema(batch.schema).parquet(table_dir).where(undated).select("service", "tripid")
+            new = new.join(known, ["service", "tripid"], "left_anti").select(*batch.columns)
+        sink(batch.where(~undated).unionByName(new), batch_id)
+    return checked
+
+
 def start_trip_dedup(streams: Mapping[str, tuple[DataFrame, Service]], table_dir: str, checkpoint_dir: str,
                      once: bool = True) -> StreamingQuery:
     """Emit each (service, vendor, pickup) key once, the first time it arrives.
 
-    Seen keys live in checkpointed state with no expiry, so a repeat is
-    dropped however late it comes; the file sink stores each emitted key once.
+    Seen keys live in checkpointed state with no expiry, so a repeat is dropped however late it comes.  All trips of a
+    vendor without pickup time share one key; they are spread over several state keys, and the table
+    itself shows whether their key was emitted before.
     """
     rows = taxi_pickups(streams).where(F.col("vendorid").isNotNull())
-    first = rows.dropDuplicates(["service", "vendorid", "pickup_datetime"])
+    part = F.when(F.col("pickup_datetime").isNull(), F.pmod(F.xxhash64("PULocationID", "total_amount"), F.lit(SPREAD)))
+    first = rows.withColumn("part", part).dropDuplicates(["service", "vendorid", "pickup_datetime", "part"])
     out = first.select("service", "vendorid", "pickup_datetime",
                        trip_key("vendorid", "pickup_datetime").alias("tripid"))
-    writer = (out.writeStream.format("parquet").outputMode("append")
-                 .option("checkpointLocation", checkpoint_dir))
-    return _trigger(writer, once).start(table_dir)
+    sink = _first_undated(table_dir, landing_sink(table_dir, f"{checkpoint_dir}/landed", []))
+    writer = out.writeStream.outputMode("append").option("checkpointLocation", checkpoint_dir).foreachBatch(sink)
+    return _trigger(writer, once).start()
 
 
 def start_monthly_revenue(streams: Mapping[str, tuple[DataFrame, Service]], table_dir: str,
