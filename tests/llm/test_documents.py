@@ -102,6 +102,21 @@ def test_ids_and_texts_are_those_of_the_library(docs, rows):
         assert got[k]["decoded"] == model.decode(ids)
 
 
+def test_ids_of_long_texts_without_spaces_are_those_of_the_library(spark):
+    import sentencepiece
+
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    library, draw = sentencepiece.SentencePieceProcessor(model_file=model), random.Random(2)
+    say = lambda letters, n: "".join(draw.choice(letters) for _ in range(n))
+    texts = ["a" * 300_000, "ab" * 100_000, "-=" * 999, say("abcdefghijklmnopqrstuvwxyz", 200_000), say("日本語中文字", 50_000), say("etaoin", 20_000)]
+    texts += [say(letters, draw.randint(1, 40)) for letters in ("ab", "aab", "lr", "<>/=", "0123", "thequick") for _ in range(150)]
+    got = pieces.encode_and_decode(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model).collect()
+    for row in got:
+        want = [library.bos_id(), *library.encode(texts[row["doc_id"]]), library.eos_id()]
+        assert memoryview(row["ids"]).cast("I").tolist() == want
+    assert len(got) == len(texts)
+
+
 def test_mix_comes_near_its_targets(docs):
     take = lambda: sorted((r["row"]["doc_id"], r["source"] or "~", r["size"], r["target"], r["taken"]) for r in mixing.mixed_words(docs, ["doc_id"]).collect())
     got = take()

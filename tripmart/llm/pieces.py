@@ -1,9 +1,10 @@
 """SentencePiece byte-pair encoding and decoding of whole texts, for many words at once.
 
 No piece goes on past a space after other characters, so a text falls apart into words that begin with
-their spaces, and each different word of a block is encoded once.  The words' symbols lie in flat arrays.
-In each round every word merges its best pair, the leftmost of equals, and the arrays close up; words
-without a pair leave.  That is the library's own order of merges.
+their spaces, and each different word of a block is encoded once.  Words fall apart further between characters that
+no piece holds side by side, so text without spaces has short parts too.  The parts' symbols lie in flat arrays.
+In each round every part merges its best pair wherever it stands, from the left, up to the first merge that makes an
+equal or better pair; the arrays close up, and parts without a pair leave.  That is the library's own order of merges.
 """
 
 from __future__ import annotations
@@ -55,6 +56,7 @@ class Pieces:
         pairs = sorted((symbols[piece[:k]] * self.base + symbols[piece[k:]], rank[scores[i]], i)
                        for piece, i in plain.items() for k in range(1, len(piece)) if piece[:k] in symbols and piece[k:] in symbols)
         self.pair, self.pair_rank, self.pair_piece = (np.array(x, np.int64) for x in zip(*pairs))
+        self.beside = np.unique([symbols[a] * self.base + symbols[b] for piece in plain for a, b in zip(piece, piece[1:])])
         texts = [bytes([self.bytes.tolist().index(i)]) if model.is_byte(i) else b"" if model.is_control(i)
                  else model.id_to_piece(i).replace(MARK, " ").encode() for i in range(size)]
         self.piece_end = np.cumsum([len(t) for t in texts])
@@ -69,6 +71,35 @@ class Pieces:
         known = (self.pair[at] == key) & (left >= 0) & (right >= 0)
         return np.where(known, self.pair_rank[at], NONE), self.pair_piece[at]
 
+    def _parts(self, word: np.ndarray, symbol: np.ndarray) -> np.ndarray:
+        """Numbers of the parts that the words' characters fall into."""
+        key = symbol[:-1] * self.base + symbol[1:]
+        at = np.minimum(np.searchsorted(self.beside, key), len(self.beside) - 1)
+        joined = (self.beside[at] == key) & (symbol[:-1] >= 0) & (symbol[1:] >= 0) & (word[:-1] == word[1:])
+        return np.append(0, np.cumsum(~joined))[:len(symbol)]
+
+    def _in_turn(self, best: np.ndarray, part: np.ndarray, symbol: np.ndarray, rank: np.ndarray, piece: np.ndarray) -> np.ndarray:
+        """Those of the equal pairs ``best`` that their parts merge before any other pair."""
+        start = np.diff(best, prepend=-2) != 1
+        turn = np.arange(len(best))
+        best = best[(turn - np.maximum.accumulate(np.where(start, turn, 0))) % 2 == 0]  # the others lose a symbol
+        home = part[best]
+        first = np.diff(home, prepend=-1) != 0
+        several = ~first | np.append(~first[1:], False)
+        if not several.any():
+            return best
+        look = best[several]
+        made, least = piece[look], rank[look]
+        left = np.maximum(look - 1, 0)
+        before = np.where(np.diff(look, prepend=-3) == 2, np.roll(made, 1), symbol[left])
+        after = np.minimum(look + 2, len(symbol) - 1)
+        better = (self._pairs(before, made)[0] <= least) & (part[left] == part[look]) & (look > 0)
+        better |= (self._pairs(made, symbol[after])[0] <= least) & (part[after] == part[look]) & (look + 2 < len(symbol))
+        stops = np.zeros(len(best), np.int64)
+        stops[several] = better
+        stops = np.cumsum(stops) - stops
+        return best[stops == np.repeat(stops[first], np.diff(np.append(np.flatnonzero(first), len(best))))]
+
     def encode_words(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words, word after word, and how many each has."""
         at = ragged(starts, ends - starts)
@@ -82,46 +113,47 @@ class Pieces:
         where = np.minimum(np.searchsorted(self.char_code, code), len(self.char_code) - 1)
         symbol = np.where(self.char_code[where] == code, self.char_symbol[where], -1)
         done = []
+        part = self._parts(word, symbol)
+        owner = word[np.flatnonzero(np.diff(part, prepend=-1))]
         key, piece = self._pairs(symbol[:-1], symbol[1:])
         rank = np.append(key, NONE)
         piece = np.append(piece, 0)
-        rank[np.flatnonzero(np.diff(word))] = NONE
+        rank[np.flatnonzero(np.diff(part))] = NONE
         while len(symbol):
-            first = np.flatnonzero(np.diff(word, prepend=-1))
-            length = np.diff(np.append(first, len(word)))
+            first = np.flatnonzero(np.diff(part, prepend=-1))
+            length = np.diff(np.append(first, len(part)))
             least = np.minimum.reduceat(rank, first)
             over = np.repeat(least == NONE, length)
             if over.any():
-                done.append((word[over], symbol[over], at[over], size[over]))
+                done.append((part[over], symbol[over], at[over], size[over]))
                 live = ~over
-                word, symbol, at, size, rank, piece = (x[live] for x in (word, symbol, at, size, rank, piece))
+                part, symbol, at, size, rank, piece = (x[live] for x in (part, symbol, at, size, rank, piece))
                 if not len(symbol):
                     break
                 length, least = length[least != NONE], least[least != NONE]
                 first = np.cumsum(length) - length
-            best = np.flatnonzero(rank == np.repeat(least, length))
-            best = best[np.diff(word[best], prepend=-1) != 0]  # the leftmost in each word
+            best = self._in_turn(np.flatnonzero(rank == np.repeat(least, length)), part, symbol, rank, piece)
             symbol[best] = piece[best]
             size[best] += size[best + 1]
             keep = np.ones(len(symbol), bool)
             keep[best + 1] = False
-            word, symbol, at, size, rank, piece = (x[keep] for x in (word, symbol, at, size, rank, piece))
+            part, symbol, at, size, rank, piece = (x[keep] for x in (part, symbol, at, size, rank, piece))
             best -= np.arange(len(best))
             for left in (best, best[best > 0] - 1):
                 left = left[left + 1 < len(symbol)]
                 rank[left], piece[left] = self._pairs(symbol[left], symbol[left + 1])
-                rank[left[word[left] != word[left + 1]]] = NONE
+                rank[left[part[left] != part[left + 1]]] = NONE
             rank[-1] = NONE
         if not done:
             return np.empty(0, np.int64), np.zeros(len(starts), np.int64)
-        word, symbol, at, size = (np.concatenate(x) for x in zip(*done))
-        order = np.argsort(word, kind="stable")
-        word, symbol, at, size = word[order], symbol[order], at[order], size[order]
+        part, symbol, at, size = (np.concatenate(x) for x in zip(*done))
+        order = np.argsort(part, kind="stable")
+        part, symbol, at, size = part[order], symbol[order], at[order], size[order]
         count = np.where((symbol >= 0) & (symbol < self.size), 1, size)  # a character without a piece: its bytes
         ids = np.repeat(symbol, count)
         spelt = np.flatnonzero(np.repeat(count != 1, count) | (ids < 0) | (ids >= self.size))
         ids[spelt] = self.bytes[data[ragged(at, count)[spelt]]]
-        return ids, np.bincount(np.repeat(word, count), minlength=len(starts))
+        return ids, np.bincount(np.repeat(owner[part], count), minlength=len(starts))
 
     def _ids(self, word: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where each word (a sorted hash) stands among the known words, after the new ones are encoded."""
