@@ -60,3 +60,16 @@ def test_variants_equal_a_comparison_of_all_words(spark, tmp_path):
 
 def test_no_documents_have_no_words(spark):
     assert variants.group_variants(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_words_are_not_broadcast(spark, tmp_path):
+    """A table of words takes little room in files, but many times as much once each word is dealt to all its signatures."""
+    spark.createDataFrame([("apple", 5), ("appel", 3), ("apples", 9)], "word string, n long").write.parquet(f"{tmp_path}/words")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10MB")
+    try:
+        pairs = variants.near_words(spark.read.parquet(f"{tmp_path}/words"))
+        assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+        assert [(r.a, r.b) for r in pairs.collect()] == [("apple", "apples")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

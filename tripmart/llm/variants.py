@@ -111,7 +111,8 @@ def signatures(texts: list[str]) -> np.ndarray:
 def near_words(counts: DataFrame) -> DataFrame:
     """The pairs of words in ``counts`` (``word``, ``n``) that one inserted, deleted or replaced letter tells apart: ``a``, ``a_n``, ``b``, ``b_n``.
 
-    Each pair is there once.  Words meet by signature and length, so that only words of like letters are compared.
+    Each pair is there once.  Words meet by signature and length, so that only words of like letters are compared.  A table of words is many
+    times larger in this join than its files are, so Spark is told not to broadcast it, here and in the other joins of words.
     """
     def sign(batches):
         for batch in batches:
@@ -127,7 +128,7 @@ def near_words(counts: DataFrame) -> DataFrame:
     # A word meets those of its own length, and those that have one letter less.
     b = b.withColumn("length", F.explode(F.array("length", F.col("length") - 1)))
     near = ((F.col("b_length") > F.col("length")) | (F.col("a") < F.col("b"))) & (F.levenshtein("a", "b", 1) == 1)
-    return a.join(b, ["signature", "length"]).filter(near).select("a", "a_n", "b", "b_n").distinct()
+    return a.join(b.hint("merge"), ["signature", "length"]).filter(near).select("a", "a_n", "b", "b_n").distinct()
 
 
 def _follow(forms: DataFrame) -> DataFrame:
@@ -137,7 +138,7 @@ def _follow(forms: DataFrame) -> DataFrame:
     while True:
         path = fresh_work_dir(spark, "word-roots")
         after = now.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        now.join(after, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")).write.parquet(path)
+        now.join(after.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")).write.parquet(path)
         now = spark.read.parquet(path)
         if now.filter("moved").isEmpty():
             return now.select("word", "root")
@@ -161,11 +162,11 @@ def group_variants(docs: DataFrame, shortest: int = 5, least: int = 3, ratio: in
     pairs = spark.read.parquet(path)
     pairs = pairs.select("a", "b", "b_n").union(pairs.select("b", "a", "a_n")).toDF("word", "near", "near_n")
     best = pairs.groupBy("word").agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best"))
-    known = counts.join(best, "word", "left")
+    known = counts.join(best.hint("merge"), "word", "left")
     fits = -F.col("best.less") >= ratio * F.col("n")
     path = fresh_work_dir(spark, "word-forms")
     known.select("word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), F.when(fits, F.col("best.near")).alias("form"),
                  F.when(fits, -F.col("best.less")).alias("form_n")).write.parquet(path)
     known = spark.read.parquet(path)
-    found = known.join(_follow(known.filter("form is not null")), "word", "left")
+    found = known.join(_follow(known.filter("form is not null")).hint("merge"), "word", "left")
     return found.select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
