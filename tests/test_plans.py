@@ -54,3 +54,10 @@ def test_month_filter_reads_only_its_partitions(spark, small_fact):
 
 def test_rolling_days_read_the_fact_once(spark, small_fact):
     assert _plan(rolling_7day_zone_trips(read_fact(spark, small_fact))).count("Scan parquet") == 1
+
+
+def test_months_are_gathered_before_trips_grow_wide(spark, small_dir):
+    plan = fact_from_raw(spark, small_dir, by_month=True)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RebalancePartitions") == 2  # one for each service
+    for trips in plan.split("RebalancePartitions")[1:]:
+        assert "md5(" not in trips.split("Relation")[0]

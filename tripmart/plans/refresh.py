@@ -15,7 +15,7 @@ from tripmart.operators import reports as r
 from tripmart.operators.checks import check_report, enforce, staging_checks
 from tripmart.operators.fact import fact_trips
 from tripmart.operators.marts import monthly_zone_revenue
-from tripmart.operators.staging import stage_trips
+from tripmart.operators.staging import stage_trips, unique_trips
 from tripmart.operators.zones import dim_zones
 from tripmart.plans.models import STAGING_VIEWS, build_fact_trips
 from tripmart.plans.sqltext import with_fact
@@ -51,18 +51,19 @@ def build_warehouse(trips: Mapping[str, DataFrame], zones: DataFrame, warehouse_
         loaded = {name: job.result() for name, job in loads.items()}
         dim = dim_job.result()
     staged = {s.name: publish_view(stage_trips(loaded[s.name], s), STAGING_VIEWS[s.name]) for s in (GREEN, YELLOW)}
-    # Five checks read each model: keep the columns they use cached (spilling to disk) meanwhile.
-    used = sorted({check.column for check in staging_checks()})
-    models = {STAGING_VIEWS[name]: df.select(*used).persist(StorageLevel.MEMORY_AND_DISK) for name, df in staged.items()}
+    # Five checks and the fact read each model: keep its trips cached (spilling to disk) meanwhile, while they are narrow.
+    unique = [unique_trips(loaded[s.name], s).persist(StorageLevel.MEMORY_AND_DISK) for s in (GREEN, YELLOW)]
+    models = {STAGING_VIEWS[name]: df for name, df in staged.items()}
     try:
         with ThreadPoolExecutor(max_workers=2) as pool:
             report_job = pool.submit(publish_table, check_report(staging_checks(), models, zones).coalesce(1),
                                      f"{wh}/check_report")
-            fact = publish_fact(fact_trips(staged[GREEN.name], staged[YELLOW.name], dim), f"{wh}/fact_trips")
+            fact = fact_trips(*(stage_trips(loaded[s.name], s, by_month=True) for s in (GREEN, YELLOW)), dim)
+            fact = publish_fact(fact, f"{wh}/fact_trips", gathered=True)
             mart = publish_table(monthly_zone_revenue(fact), f"{wh}/dm_monthly_zone_revenue")
             report = report_job.result()
     finally:
-        for df in models.values():
+        for df in unique:
             df.unpersist()
     if fail_on_error:
         enforce(report)
