@@ -6,8 +6,10 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql
+from tripmart.operators import identifying
 from tripmart.operators.identifying import distinct_records, smallest_keys
 from tripmart.plans import charges, fhv
 from tripmart.session import fresh_work_dir
@@ -50,3 +52,9 @@ def test_smallest_keys_equal_a_search_over_all_sets(spark, seed):
 
 def test_every_column_identifies_a_single_record(spark):
     assert smallest_keys(distinct_records(spark.createDataFrame([(1, None)] * 3, "a long, b string"))) == [("a",), ("b",)]
+
+
+def test_records_of_equal_hash_are_told_apart(spark):
+    records = spark.createDataFrame([(1, None), (None, 1)], "a int, b int")
+    assert identifying._agreeing(records, ["a", "b"], [F.length(F.lit("x"))]) == {frozenset("ab")}
+    assert identifying.agreeing_columns(records, ["a", "b"]) == set()

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,12 +28,25 @@ def distinct_records(rows: DataFrame) -> DataFrame:
 
 
 def agreeing_columns(records: DataFrame, columns: Sequence[str]) -> set[frozenset[str]]:
-    """For some pairs of records that are equal in ``columns``, all columns in which they are equal; empty if there is no such pair."""
-    shared = (records.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").limit(PAIRS)
-              .select(*(F.col(c).alias(f"_{i}") for i, c in enumerate(columns))))
+    """For some pairs of records that are equal in ``columns``, all columns in which they are equal; empty if there is no such pair.
+
+    Equal columns have equal hashes, so a first search shuffles only these.  Should it find no more than different records of the same
+    hash, a second one compares the columns themselves.
+    """
+    everything = frozenset(records.columns)
+    found = _agreeing(records, columns, [F.xxhash64(*columns, *(F.isnull(c) for c in columns))])
+    if found == {everything}:
+        found = _agreeing(records, columns, [F.col(c) for c in columns])
+    return found - {everything}
+
+
+def _agreeing(records: DataFrame, columns: Sequence[str], keys: Sequence[Column]) -> set[frozenset[str]]:
+    """As ``agreeing_columns``, among records whose ``keys`` repeat; a record that is equal to no other there agrees with itself in all columns."""
+    shared = (records.groupBy(*(k.alias(f"_{i}") for i, k in enumerate(keys))).agg(F.count(F.lit(1)).alias("_n"))
+              .where("_n > 1").limit(PAIRS).drop("_n"))
     on = F.lit(True)
-    for i, c in enumerate(columns):
-        on = on & F.col(c).eqNullSafe(F.col(f"_{i}"))
+    for i, k in enumerate(keys):
+        on = on & k.eqNullSafe(F.col(f"_{i}"))
     row = F.struct(*records.columns)
     pairs = records.join(F.broadcast(shared), on).groupBy(*columns).agg(F.min(row).alias("_a"), F.max(row).alias("_b"))
     same = F.array_compact(F.array(*(F.when(F.col("_a")[c].eqNullSafe(F.col("_b")[c]), F.lit(c)) for c in records.columns)))
