@@ -43,12 +43,11 @@ def rebuild_months(spark: SparkSession, lake_dir: str, zones: DataFrame, state_d
     for s in TAXI_SERVICES:
         months = [m for label, m in parts if label == s.label]
         landed = lake.read_landed(spark, lake_dir, s).withColumn(inc.PART, inc.month_part(s.pickup))
-        rows.append(file_fact_rows(landed.where(F.col(inc.PART).isin([m for m in months if m]) | (F.col(inc.PART).isNull() & F.lit(None in months))), s, known))
+        rows.append(file_fact_rows(landed.where(F.col(inc.PART).isin([m for m in months if m]) | (F.col(inc.PART).isNull() & F.lit(None in months))), s, known, by_month=True))
     finish_pending(spark, fact_dir, inc.PARTITIONS)
-    replace_partitions(spark, reduce(DataFrame.unionByName, rows).withColumn(inc.PART, inc.month_part()).hint("rebalance", *inc.PARTITIONS), fact_dir, inc.PARTITIONS)
+    content = reduce(DataFrame.unionByName, rows).withColumn(inc.PART, inc.month_part())
     # Trips carry their key's month, so a partition that got no new rows has none left.
-    filled = {tuple(r) for r in reduce(DataFrame.unionByName, rows).select("service_type", inc.month_part().alias(inc.PART)).distinct().collect()}
-    gone = [p for p in parts if tuple(p) not in filled]
+    gone = replace_partitions(spark, content, fact_dir, inc.PARTITIONS, parts)
     empty_partitions(spark, fact_dir, inc.PARTITIONS, gone)
     inc.refresh_mart(spark, fact_dir, mart_dir, parts)
     empty_partitions(spark, mart_dir, inc.PARTITIONS, gone)
