@@ -95,7 +95,7 @@ def load_files(spark: SparkSession, files_dir: str, out_dir: str, fail_on_error:
     def land(service) -> DataFrame:
         folder = f"{root}/{service.table}"
         months = sorted(path[-len("YYYY-MM.parquet"):-len(".parquet")] for path in lake.monthly_files(spark, folder))
-        lake.land_months(lake.read_drifted(spark, folder, service.schema), service, months, lake_dir)
+        lake.land_months(lake.read_drifted(spark, folder, service.schema), service, months, lake_dir, gathered=True)
         return lake.read_landed(spark, lake_dir, service)
 
     services = (YELLOW, GREEN, FHV)

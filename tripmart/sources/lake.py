@@ -57,10 +57,13 @@ def month_rows(raw: DataFrame, service: Service, months: Iterable[str]) -> DataF
     return rows.withColumn("source_month", file_month("source_file")).drop("source_file")
 
 
-def land_months(raw: DataFrame, service: Service, months: Sequence[str], lake_dir: str) -> None:
-    """Land the listed months of one service; each month replaces only its own partition."""
+def land_months(raw: DataFrame, service: Service, months: Sequence[str], lake_dir: str, gathered: bool = False) -> None:
+    """Land the listed months of one service; each month replaces only its own partition.
+
+    ``gathered``: ``raw`` is read from a file a month, so that few tasks have rows of the same month and no shuffle is needed.
+    """
     rows = month_rows(raw, service, months)
-    (rows.hint("rebalance", "source_month").write.mode("overwrite")
+    ((rows if gathered else rows.hint("rebalance", "source_month")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("source_month").parquet(dataset_path(lake_dir, service)))
 
