@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.operators.joins import broadcast_if_small
 from tripmart.operators.swap import FILE_NUMBER, finish_pending, replace_partitions
 from tripmart.streaming.landing import refuse_sink_log
 
@@ -30,11 +31,14 @@ def compact_partitions(spark: SparkSession, table_dir: str, column: str, file_by
     finish_pending(spark, table_dir, [column])
     needed = F.greatest(F.ceil(F.col("bytes") / file_bytes), F.lit(1))
     crowded = (partition_files(spark, table_dir, column).withColumn("needed", needed).filter(F.col("files") > F.col("needed"))
-               .select(F.col(column).alias("_partition"), "needed"))
-    if crowded.isEmpty():
-        return
-    rows = spark.read.parquet(table_dir)
-    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    content = rows.select("*", place.alias("_place")).join(crowded, F.col(column).eqNullSafe(F.col("_partition")))
-    content = content.select(*rows.columns, F.pmod("_place", "needed").alias(FILE_NUMBER))
-    replace_partitions(spark, content, table_dir, [column])
+               .select(F.col(column).alias("_partition"), "needed").persist())
+    try:
+        if crowded.isEmpty():
+            return
+        rows = spark.read.parquet(table_dir)
+        place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+        content = rows.select("*", place.alias("_place")).join(broadcast_if_small(crowded), F.col(column).eqNullSafe(F.col("_partition")))
+        content = content.select(*rows.columns, F.pmod("_place", "needed").alias(FILE_NUMBER))
+        replace_partitions(spark, content, table_dir, [column])
+    finally:
+        crowded.unpersist()
