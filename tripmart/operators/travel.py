@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmart.operators.dealing import deal
 from tripmart.operators.fact import attach_zone, zone_side
 from tripmart.operators.joins import broadcast_if_small
 from tripmart.operators.zones import known_zones
@@ -20,7 +21,7 @@ def timed_trips(raw: DataFrame, service: Service) -> DataFrame:
                       F.col(service.dropoff).alias("end"), F.col("PULocationID").alias("pickup_locationid"),
                       F.col("DOLocationID").alias("dropoff_locationid"))
     rows = rows.where("vendorid IS NOT NULL AND end > start AND end <= start + INTERVAL 24 HOURS")
-    return rows.distinct()
+    return deal(rows, raw.count(), *rows.columns).distinct()
 
 
 def travel_times(trips: DataFrame, dim: DataFrame) -> DataFrame:
@@ -42,21 +43,23 @@ def travel_times(trips: DataFrame, dim: DataFrame) -> DataFrame:
         F.expr("percentile_disc(0.899999999999D) WITHIN GROUP (ORDER BY minutes)").alias("slow_minutes"))
 
 
-def daily_peaks(trips: DataFrame) -> DataFrame:
+def daily_peaks(trips: DataFrame, rows: int = 0) -> DataFrame:
     """The most trips under way at the pickup of any trip of a service and day, and when that was first.
 
     A trip is under way from its pickup to just before its dropoff.  It counts up at its pickup and down at
     its dropoff; one that goes on past midnight also counts up at the start of the next day.  So each day is summed by itself.
-    Counts of equal times are merged before they are put in order.
+    Counts of equal times are merged before they are put in order.  ``rows`` says about how many trips there are, so that
+    the days of a long table are dealt over more tasks.
     """
     day, last = F.to_date("start"), F.to_date("end")
     event = lambda at, change, begun: F.struct(at.alias("at"), F.lit(change).alias("change"), F.lit(begun).alias("begun"))
     events = F.array(event(F.col("start"), 1, 1), event(F.col("end"), -1, 0))
     over = F.array(event(last.cast("timestamp_ntz"), 1, 0))
-    rows = trips.select("service", F.explode(F.when(last > day, F.concat(events, over)).otherwise(events)).alias("e")).select("service", "e.*")
-    rows = rows.groupBy("service", F.to_date("at").alias("pickup_date"), "at").agg(F.sum("change").alias("change"), F.sum("begun").alias("begun"))
+    changes = trips.select("service", F.explode(F.when(last > day, F.concat(events, over)).otherwise(events)).alias("e")).select("service", "e.*")
+    changes = deal(changes.withColumn("pickup_date", F.to_date("at")), 2 * rows, "service", "pickup_date")
+    changes = changes.groupBy("service", "pickup_date", "at").agg(F.sum("change").alias("change"), F.sum("begun").alias("begun"))
     so_far = Window.partitionBy("service", "pickup_date").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
-    rows = rows.withColumn("under_way", F.sum("change").over(so_far)).where("begun > 0")
-    peak = rows.groupBy("service", "pickup_date").agg(
+    changes = changes.withColumn("under_way", F.sum("change").over(so_far)).where("begun > 0")
+    peak = changes.groupBy("service", "pickup_date").agg(
         F.sum("begun").alias("trips"), F.min(F.struct((-F.col("under_way")).alias("n"), "at")).alias("peak"))
     return peak.select("service", "pickup_date", "trips", (-F.col("peak.n")).alias("peak_trips"), F.col("peak.at").alias("peak_time"))

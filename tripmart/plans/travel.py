@@ -39,7 +39,8 @@ FROM m JOIN z p ON pu = p.id JOIN z d ON dz = d.id GROUP BY 1, 2, 3
 
 def fleet_peak_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most trips under way at the same moment, per service and day, to size the fleet."""
-    return travel.daily_peaks(_trips(spark, data_dir))
+    rows = sum(read_trips(spark, data_dir, s).count() for s in (YELLOW, GREEN))
+    return travel.daily_peaks(_trips(spark, data_dir), rows)
 
 
 FLEET_PEAK_DAILY_SQL = _TRIPS_SQL + """
