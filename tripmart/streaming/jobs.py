@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,10 +23,28 @@ from tripmart.sources.tables import conform
 from tripmart.streaming.landing import landing_sink
 
 
+MONTH_TASKS = 4  # tasks that keep totals by month: there are a few hundred at most
+
+
 def _trigger(writer, once: bool):
     return writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")
 
 
+def _start_with_tasks(spark: SparkSession, writer, once: bool, most: int) -> StreamingQuery:
+    """Start a query whose state is kept by ``most`` tasks, or by the session's number of shuffle partitions if that is less.
+
+    Each batch opens and stores the state of every task, so their number should follow the totals that are kept, not the trips.
+    The query keeps the number that its checkpoint was begun with.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, min(most, int(before)))
+    try:
+        return _trigger(writer, once).start()
+    finally:
+        spark.conf.set(setting, before)
+
+
 def start_trip_ingest(stream: DataFrame, service: Service, table_dir: str, checkpoint_dir: str,
                       once: bool = True) -> StreamingQuery:
     """Append conformed rows to the service's table partitioned by pickup day.
@@ -123,4 +141,4 @@ def start_monthly_revenue(streams: Mapping[str, tuple[DataFrame, Service]], tabl
         F.count(F.lit(1)).alias("trips"), F.sum(to_money("total_amount")).cast(MONEY).alias("revenue"))
     writer = (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
                  .foreachBatch(_upsert_sink(table_dir, ["service", "month"], ["service"])))
-    return _trigger(writer, once).start()
+    return _start_with_tasks(agg.sparkSession, writer, once, MONTH_TASKS)
