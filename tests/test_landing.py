@@ -27,7 +27,7 @@ def test_files_move_without_a_file_system_lookup_each(spark, tmp_path, monkeypat
     assert counts[0] == counts[1]
 
 
-@pytest.mark.parametrize("start,tasks", [(jobs.start_monthly_revenue, jobs.MONTH_TASKS)])
+@pytest.mark.parametrize("start,tasks", [(jobs.start_monthly_revenue, jobs.MONTH_TASKS), (jobs.start_zone_hourly_counts, jobs.HOUR_TASKS)])
 def test_totals_are_kept_by_few_tasks(spark, tmp_path, start, tasks):
     files, table, checkpoint = (str(tmp_path / name) for name in ("files", "table", "checkpoint"))
     setting = "spark.sql.shuffle.partitions"

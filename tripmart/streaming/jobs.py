@@ -24,6 +24,7 @@ from tripmart.streaming.landing import landing_sink
 
 
 MONTH_TASKS = 4  # tasks that keep totals by month: there are a few hundred at most
+HOUR_TASKS = 24  # tasks that keep totals by zone and hour: a year has about two million
 
 
 def _trigger(writer, once: bool):
@@ -97,7 +98,7 @@ def start_zone_hourly_counts(streams: Mapping[str, tuple[DataFrame, Service]], t
     agg = agg.withColumn("month", F.substring(F.to_date("hour_start").cast("string"), 1, 7))
     writer = (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
                  .foreachBatch(_upsert_sink(table_dir, ["PULocationID", "hour_start"], ["month"])))
-    return _trigger(writer, once).start()
+    return _start_with_tasks(agg.sparkSession, writer, once, HOUR_TASKS)
 
 
 SPREAD = 64  # state keys that the trips without pickup time of a vendor are spread over
